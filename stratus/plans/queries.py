@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus.functions.columns import METRICS, PRECIPITATION, TEMPERATURE_MAX, TEMPERATURE_MIN
-from stratus.operators import clean, dedupe, ordering, profile, quality, reconcile, summary
+from stratus.operators import approx, clean, cursor, dedupe, loads, ordering, profile, quality, reconcile, series, summary, upkeep
+from stratus.sources import api
 from stratus.sources.tables import landing_rows, locations, read_table
 
 SILVER_COLUMNS = ("date", "location", *METRICS, "ingestion_load_id")
@@ -158,3 +159,148 @@ def reconcile_gold_paths(spark: SparkSession, root: str) -> DataFrame:
         summary.monthly_summary(read_table(spark, root, "daily_weather")),
         summary.monthly_summary(read_table(spark, root, "daily_weather_sql")),
     )
+
+
+# ------------------------------------------------------------ ingestion side
+
+# Day the repeatable planning queries treat as "today" (UTC).
+PLANNING_AS_OF = "2026-01-01"
+# Load id stamped on rows replayed from recorded responses.
+REPLAY_LOAD_ID = "1767232800.5"
+
+
+def incremental_cursor(spark: SparkSession, root: str) -> DataFrame:
+    """High-water mark of every location text found in the landed rows."""
+    return cursor.high_water_marks(landing_rows(spark, root))
+
+
+def fetch_window_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Fetch window of every known location as of the planning day."""
+    plan = cursor.fetch_windows(locations(spark, root), landing_rows(spark, root), as_of=PLANNING_AS_OF)
+    return plan.select("location", "start_date", "end_date")
+
+
+def flatten_parallel_arrays(spark: SparkSession, root: str) -> DataFrame:
+    """One row per day of every recorded successful response."""
+    return api.flatten_responses(read_table(spark, root, "api_responses"))
+
+
+def response_window_check(spark: SparkSession, root: str) -> DataFrame:
+    """Recorded responses compared with the windows they requested."""
+    return api.window_check(read_table(spark, root, "api_responses"))
+
+
+def schema_contract(spark: SparkSession, root: str) -> DataFrame:
+    """Landing schema contract verdict of every recorded response with a daily object."""
+    return api.schema_contract(read_table(spark, root, "api_responses"))
+
+
+def load_lineage_stamp(spark: SparkSession, root: str) -> DataFrame:
+    """Flattened recorded responses stamped as one load, each row with its own id."""
+    rows = api.flatten_responses(read_table(spark, root, "api_responses"))
+    return api.stamp_load(rows, REPLAY_LOAD_ID, ("response_id", "position"))
+
+
+def replay_ingest_responses(spark: SparkSession, root: str) -> DataFrame:
+    """Recorded responses flattened, cut at each location's cursor and stamped as a new load."""
+    rows = api.flatten_responses(read_table(spark, root, "api_responses"))
+    fresh = cursor.after_cursor(rows, landing_rows(spark, root))
+    stamped = api.stamp_load(fresh, REPLAY_LOAD_ID, ("response_id", "position"))
+    return stamped.select("response_id", "position", "location", "date", *METRICS, "load_id", "row_id")
+
+
+def cursor_replay_over_loads(spark: SparkSession, root: str) -> DataFrame:
+    """Which landed days a strict cursor would have kept, load by load."""
+    return cursor.replay_over_loads(landing_rows(spark, root))
+
+
+# ------------------------------------------------------------ loads and series
+
+
+def load_history_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Every load from its record and its landed rows, with a health flag."""
+    return loads.load_summary(read_table(spark, root, "loads"), landing_rows(spark, root))
+
+
+def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
+    """Landing files that arrived over an hour after their load started."""
+    return loads.late_files(landing_rows(spark, root), read_table(spark, root, "loads"))
+
+
+def correction_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Days whose values a later load changed."""
+    return loads.corrections(landing_rows(spark, root))
+
+
+def date_gap_report(spark: SparkSession, root: str) -> DataFrame:
+    """Missing-day runs inside each known location's series."""
+    return series.date_gaps(landing_rows(spark, root), locations(spark, root))
+
+
+def refetch_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Fetch windows that would repair each known location's series."""
+    return series.refetch_windows(landing_rows(spark, root), locations(spark, root))
+
+
+def location_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Completeness of each known location's landed series."""
+    return series.coverage(landing_rows(spark, root), locations(spark, root))
+
+
+# ------------------------------------------------------------ table upkeep
+
+# Instant the repeatable upkeep queries treat as "now".
+UPKEEP_AS_OF = "2026-01-01T00:00:00+00:00"
+
+
+def file_size_profile(spark: SparkSession, root: str) -> DataFrame:
+    """File-size profile of every stored table."""
+    return upkeep.file_profile(read_table(spark, root, "table_files"))
+
+
+def compact_files(spark: SparkSession, root: str) -> DataFrame:
+    """Small-file compaction plan per table partition."""
+    return upkeep.compaction_plan(read_table(spark, root, "table_files"))
+
+
+def retain_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Table versions the seven-day, keep-five rule expires."""
+    snaps = read_table(spark, root, "table_snapshots")
+    expired = upkeep.expired_versions(snaps, UPKEEP_AS_OF, "committed_at", "snapshot_id", ("table_name",))
+    return expired.select("table_name", "snapshot_id", "committed_at")
+
+
+def load_history_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Load records the seven-day, keep-five rule allows dropping."""
+    expired = upkeep.expired_versions(read_table(spark, root, "loads"), UPKEEP_AS_OF, "started_at", "load_id")
+    return expired.select("load_id", "started_at", "status")
+
+
+def snapshot_lineage(spark: SparkSession, root: str) -> DataFrame:
+    """Current version chain of every table, and snapshots left on dead branches."""
+    return upkeep.lineage(read_table(spark, root, "table_snapshots"))
+
+
+def table_maintenance(spark: SparkSession, root: str) -> DataFrame:
+    """Upkeep report per table: versions expired and files compacted."""
+    return upkeep.maintenance_report(
+        read_table(spark, root, "table_snapshots"), read_table(spark, root, "table_files"), UPKEEP_AS_OF
+    )
+
+
+# ------------------------------------------------------------ approximate statistics
+
+
+def approx_monthly_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate monthly median and 90th percentile of the daily maximum temperature."""
+    return approx.monthly_quantiles(dedupe.dedupe_latest(landing_rows(spark, root)))
+
+
+def approx_distinct_rows_per_load(spark: SparkSession, root: str) -> DataFrame:
+    """Sketch estimate of distinct row ids per load next to exact row counts."""
+    return approx.distinct_per_group(landing_rows(spark, root), "load_id", "row_id")
+
+
+def sampled_landing_profile(spark: SparkSession, root: str) -> DataFrame:
+    """NULL rates of the landed columns estimated from a 1% Bernoulli sample."""
+    return approx.sampled_null_fractions(landing_rows(spark, root), 0.01)
