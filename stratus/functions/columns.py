@@ -47,3 +47,18 @@ def month_key(date: str | Column) -> Column:
 def same_value(a: str | Column, b: str | Column) -> Column:
     """Equality where NULL equals NULL and NaN equals NaN (Spark's ``<=>``)."""
     return _col(a).eqNullSafe(_col(b))
+
+
+_SAFE_NAME = r"^[a-z0-9_]{1,100}$"
+
+
+def path_safe(value: str | Column) -> Column:
+    """A directory-name-safe stand-in for a value, one-to-one in practice.
+
+    Plain lower-case names are kept; anything else (NULL, spaces, upper case,
+    non-ASCII, very long names) becomes ``~`` plus 24 hex digits of its
+    SHA-256, so every value maps to a short, portable folder name.
+    """
+    c = _col(value)
+    hashed = F.concat(F.lit("~"), F.substring(F.sha2(F.coalesce(F.concat(F.lit("v:"), c), F.lit("null")), 256), 1, 24))
+    return F.when(c.rlike(_SAFE_NAME), c).otherwise(hashed)

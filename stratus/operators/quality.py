@@ -358,3 +358,29 @@ def model_tests(silver: DataFrame, gold: DataFrame, known_locations: DataFrame)
                                          "gold_days_observed_not_null"]))
     )
     return out.withColumn("success", F.col("failures") == 0)
+
+
+def collect_report(report: DataFrame) -> list:
+    """Collect a (small) report without raising, for jobs that decide themselves what a failure stops."""
+    return report.collect()
+
+
+# ---------------------------------------------------------------- quarantine
+
+
+def split_by_rules(rows: DataFrame, known_locations: DataFrame) -> DataFrame:
+    """Every input row with ``reasons`` and ``accepted`` (no rule broken)."""
+    flagged = with_reasons(rows, known_locations)
+    return flagged.withColumn("accepted", F.size("reasons") == 0)
+
+
+def quarantine_summary(rejected: DataFrame) -> DataFrame:
+    """One row per distinct (row_id, source_file) of rejected rows: load id, reasons, copies.
+
+    Copies of a row are identical, so the per-group maxima are simply their shared values.
+    """
+    return rejected.groupBy("row_id", "source_file").agg(
+        F.max("load_id").alias("load_id"),
+        F.max("reasons").alias("reasons"),
+        F.count(F.lit(1)).cast("bigint").alias("copies"),
+    )

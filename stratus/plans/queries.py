@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from stratus.functions.columns import METRICS, PRECIPITATION, TEMPERATURE_MAX, TEMPERATURE_MIN
 from stratus.operators import approx, clean, cursor, dedupe, loads, ordering, profile, quality, reconcile, series, summary, upkeep
-from stratus.sources import api
+from stratus.plans import gating, refresh
+from stratus.plans.layout import fresh_layout
+from stratus.sources import api, landing
 from stratus.sources.tables import landing_rows, locations, read_table
 
 SILVER_COLUMNS = ("date", "location", *METRICS, "ingestion_load_id")
@@ -304,3 +306,29 @@ def approx_distinct_rows_per_load(spark: SparkSession, root: str) -> DataFrame:
 def sampled_landing_profile(spark: SparkSession, root: str) -> DataFrame:
     """NULL rates of the landed columns estimated from a 1% Bernoulli sample."""
     return approx.sampled_null_fractions(landing_rows(spark, root), 0.01)
+
+
+# ------------------------------------------------------------ jobs that write
+# These write their results under a fresh folder inside the session's shared
+# folder (``spark.checkpoint.dir``) and return what they wrote.
+
+
+def gold_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild gold from the DataFrame path's silver and return the rows written."""
+    layout = fresh_layout(spark, "gold")
+    refresh.refresh_gold(read_table(spark, root, "daily_weather"), layout)
+    return spark.read.parquet(layout.gold)
+
+
+def landing_append(spark: SparkSession, root: str) -> DataFrame:
+    """Append the landed rows as one load into an empty landing folder and read them back."""
+    layout = fresh_layout(spark, "landing")
+    rows = landing_rows(spark, root).select(*landing.LANDING_COLUMNS)
+    landing.append_landing(rows, layout.landing)
+    return landing.scan_landing(spark, layout.landing)
+
+
+def quarantine_bad_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantine landed rows that break any rule, with their reasons; pass the rest on."""
+    layout = fresh_layout(spark, "gate")
+    return gating.gate_rows(landing_rows(spark, root), locations(spark, root).select("location"), layout)
