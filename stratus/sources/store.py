@@ -30,7 +30,7 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def read(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
     """Read a stored table, restoring the column order (partition columns come last on read)."""
-    df = spark.read.parquet(path)
+    df = spark.read.option("mergeSchema", "true").parquet(path)
     cols = list(columns) if columns else [c for c in df.columns if c != PARTITION_COL]
     return df.select(*cols)
 
@@ -57,7 +57,7 @@ def publish_partitions(df: DataFrame, path: str, staging: str) -> None:
     overwrite.  The staged copy is kept until publishing has succeeded.
     """
     df.write.mode("overwrite").partitionBy(PARTITION_COL).parquet(staging)
-    staged = df.sparkSession.read.parquet(staging)
+    staged = df.sparkSession.read.option("mergeSchema", "true").parquet(staging)
     (
         staged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
