@@ -11,7 +11,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus.functions.columns import METRICS, PRECIPITATION, TEMPERATURE_MAX, TEMPERATURE_MIN
-from stratus.operators import approx, clean, cursor, dedupe, loads, ordering, profile, quality, reconcile, series, summary, upkeep
+from stratus.operators import (
+    approx,
+    clean,
+    cursor,
+    dedupe,
+    loads,
+    models,
+    ordering,
+    profile,
+    quality,
+    reconcile,
+    series,
+    summary,
+    upkeep,
+)
 from stratus.plans import gating, refresh
 from stratus.plans.layout import fresh_layout
 from stratus.sources import api, landing
@@ -332,3 +346,24 @@ def quarantine_bad_rows(spark: SparkSession, root: str) -> DataFrame:
     """Quarantine landed rows that break any rule, with their reasons; pass the rest on."""
     layout = fresh_layout(spark, "gate")
     return gating.gate_rows(landing_rows(spark, root), locations(spark, root).select("location"), layout)
+
+
+# ------------------------------------------------------------ learned checks
+
+# Day of month whose clean rows are held out to measure the fill model.
+HOLDOUT_DAY = 15
+
+
+def temperature_anomaly_flags(spark: SparkSession, root: str) -> DataFrame:
+    """Daily temperatures breaking range rules or far outside their location's season."""
+    return models.anomaly_flags(series.latest_valid(landing_rows(spark, root), locations(spark, root)))
+
+
+def impute_missing_temperatures(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted minimum temperature of held-out days (the 15th), from a model fitted on the rest."""
+    latest = series.latest_valid(landing_rows(spark, root), locations(spark, root))
+    held_out = models.clean_pairs(latest).filter(F.dayofmonth("date") == HOLDOUT_DAY)
+    train = latest.join(held_out.select("date", "location"), ["date", "location"], "left_anti")
+    model = models.fit_min_temperature(train)
+    features = held_out.select("date", "location", TEMPERATURE_MAX, PRECIPITATION)
+    return models.predict_min_temperature(features, model).select("date", "location", "predicted_temperature_2m_min")
