@@ -20,12 +20,13 @@ from stratus.operators.clean import clean_keys
 # Order that picks the newest landed copy of a day: greatest load id compared
 # as text (NULL lowest), then latest arrival, then greatest file and row id so
 # that the choice never depends on partitioning.
-LATEST_LOAD_ORDER = (
-    F.col("load_id").desc_nulls_last(),
-    F.col("landed_at").desc_nulls_last(),
-    F.col("source_file").desc_nulls_last(),
-    F.col("row_id").desc_nulls_last(),
-)
+def latest_load_order() -> tuple[Column, ...]:
+    return (
+        F.col("load_id").desc_nulls_last(),
+        F.col("landed_at").desc_nulls_last(),
+        F.col("source_file").desc_nulls_last(),
+        F.col("row_id").desc_nulls_last(),
+    )
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
@@ -36,7 +37,7 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column])
 
 def latest_landed(landed: DataFrame) -> DataFrame:
     """Cleaned landed rows reduced to the newest copy per (date, location), all columns kept."""
-    return latest_per_key(clean_keys(landed), ("date", "location"), LATEST_LOAD_ORDER)
+    return latest_per_key(clean_keys(landed), ("date", "location"), latest_load_order())
 
 
 def dedupe_latest(landed: DataFrame, metrics: Sequence[str] = METRICS) -> DataFrame:

@@ -67,7 +67,7 @@ def refresh_bronze(landed: DataFrame, known_locations: DataFrame, layout: Layout
 
 def silver_rows(bronze: DataFrame) -> DataFrame:
     """Latest load's row per (date, location) from bronze, NULL dates kept so the gate sees them."""
-    latest = dedupe.latest_per_key(clean_keys(bronze), ("date", "location"), dedupe.LATEST_LOAD_ORDER)
+    latest = dedupe.latest_per_key(clean_keys(bronze), ("date", "location"), dedupe.latest_load_order())
     return latest.select(
         "date",
         "location",

@@ -65,7 +65,7 @@ class StreamTables:
 
 def batch_latest(batch: DataFrame) -> DataFrame:
     """A batch's newest copy per (date, location), shaped as state rows."""
-    latest = dedupe.latest_per_key(clean_keys(batch), ("date", "location"), dedupe.LATEST_LOAD_ORDER)
+    latest = dedupe.latest_per_key(clean_keys(batch), ("date", "location"), dedupe.latest_load_order())
     return latest.select(
         "date",
         "location",
