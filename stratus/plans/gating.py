@@ -25,7 +25,8 @@ def gate_rows(landed: DataFrame, known_locations: DataFrame, layout: Layout) ->
     flagged = quality.split_by_rules(landed, known_locations)
     outcome = F.when(F.col("accepted"), F.lit("accepted")).otherwise(F.lit("quarantined"))
     table = layout.root + "/gated/landing_rows"
-    flagged.withColumn("outcome", outcome).drop("accepted").write.mode("overwrite").partitionBy("outcome").parquet(table)
+    gated = flagged.withColumn("outcome", outcome).drop("accepted").hint("rebalance", "outcome")
+    gated.write.mode("overwrite").partitionBy("outcome").parquet(table)
     stored = spark.read.parquet(table)
     counts = {r["outcome"]: r["n"] for r in stored.groupBy("outcome").agg(F.count(F.lit(1)).alias("n")).collect()}
     expected = landed.count()

@@ -54,9 +54,11 @@ def publish_partitions(df: DataFrame, path: str, staging: str) -> None:
 
     The rows are first written to ``staging`` -- cutting the lineage back to
     the table being rewritten -- and then moved in with dynamic partition
-    overwrite.  The staged copy is kept until publishing has succeeded.
+    overwrite.  The staged write is rebalanced on the partition column, so
+    each partition gets few, well-sized files while adaptive execution still
+    splits a partition that holds a large share of the rows.  The staged copy is kept until publishing has succeeded.
     """
-    df.write.mode("overwrite").partitionBy(PARTITION_COL).parquet(staging)
+    df.hint("rebalance", PARTITION_COL).write.mode("overwrite").partitionBy(PARTITION_COL).parquet(staging)
     staged = df.sparkSession.read.option("mergeSchema", "true").parquet(staging)
     (
         staged.write.mode("overwrite")

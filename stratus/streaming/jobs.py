@@ -10,8 +10,8 @@ leaves the same result.
 * Monthly summaries are recomputed from the daily state for the months a
   batch touches and replace only those months.
 * Quarantine rows are written per batch into a partition of their own.
-* Cursors and per-load metrics are streaming aggregations whose changed keys
-  are upserted each batch.
+* Cursors and per-load metrics store per-batch partial aggregates, which
+  readers combine; counts stay exact because each batch owns its folder.
 """
 
 from __future__ import annotations
@@ -97,7 +97,8 @@ def gate_batch(batch: DataFrame, known_locations: DataFrame, tables: StreamTable
     flagged = quality.split_by_rules(batch, known_locations)
     outcome = F.when(F.col("accepted"), F.lit("accepted")).otherwise(F.lit("quarantined"))
     part = f"{tables.gated}/batch={batch_id}"
-    flagged.withColumn("outcome", outcome).drop("accepted").write.mode("overwrite").partitionBy("outcome").parquet(part)
+    gated = flagged.withColumn("outcome", outcome).drop("accepted").hint("rebalance", "outcome")
+    gated.write.mode("overwrite").partitionBy("outcome").parquet(part)
     stored = batch.sparkSession.read.parquet(part)
     return stored.filter(F.col("outcome") == "accepted").drop("outcome", "reasons")
 
@@ -166,44 +167,53 @@ def refresh_on_arrival(
     run_available(landing_stream(spark, landing_root, max_files), process, tables.checkpoint)
 
 
-def _upsert_changed(keys: tuple[str, ...], tables: StreamTables):
-    """foreachBatch writer for aggregation results in update mode: upsert the changed keys."""
+def _write_partials(partials: DataFrame, tables: StreamTables, batch_id: int) -> None:
+    """Store a batch's partial aggregates in the batch's own folder (a replay rewrites it)."""
+    partials.write.mode("overwrite").parquet(f"{tables.keyed}/batch={batch_id}")
 
-    def process(changed: DataFrame, batch_id: int) -> None:
-        bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(64)).cast("string")
-        merge.upsert(changed, tables.keyed, keys=keys, partition=bucket, workspace=tables.staging(batch_id, "keyed"))
 
-    return process
+def stream_cursor(spark: SparkSession, landing_root: str, tables: StreamTables, max_files: int | None = None) -> None:
+    """Each location's high-water mark and row count.
 
+    Every batch stores its own per-location maximum and count; readers combine
+    the partials, so batches never rewrite earlier results.
+    """
 
-def stream_cursor(spark: SparkSession, landing_root: str, tables: StreamTables, max_files: int | None = None) -> None:
-    """Each location's high-water mark and row count, kept in the checkpointed state store."""
-    stream = landing_stream(spark, landing_root, max_files).filter(F.col("location").isNotNull())
-    marks = stream.groupBy("location").agg(
-        F.max(iso_day("date")).alias("last_value"), F.count(F.lit(1)).cast("bigint").alias("rows")
-    )
-    run_available(marks, _upsert_changed(("location",), tables), tables.checkpoint, "update")
+    def process(batch: DataFrame, batch_id: int) -> None:
+        partials = batch.filter(F.col("location").isNotNull()).groupBy("location").agg(
+            F.max(iso_day("date")).alias("last_value"), F.count(F.lit(1)).cast("bigint").alias("rows")
+        )
+        _write_partials(partials, tables, batch_id)
+
+    run_available(landing_stream(spark, landing_root, max_files), process, tables.checkpoint)
 
 
 def cursor_state(spark: SparkSession, tables: StreamTables) -> DataFrame:
-    return store.read(spark, tables.keyed, ("location", "last_value", "rows"))
+    partials = spark.read.parquet(tables.keyed)
+    return partials.groupBy("location").agg(
+        F.max("last_value").alias("last_value"), F.sum("rows").cast("bigint").alias("rows")
+    )
 
 
 def stream_load_metrics(spark: SparkSession, landing_root: str, tables: StreamTables, max_files: int | None = None) -> None:
-    """Per (load, file) arrival metrics in the state store; loads are summarised from them."""
-    per_file = landing_stream(spark, landing_root, max_files).groupBy("load_id", "source_file").agg(
-        F.count(F.lit(1)).cast("bigint").alias("rows"),
-        F.min("landed_at").alias("first_landed_at"),
-        F.max("landed_at").alias("last_landed_at"),
-    )
-    run_available(per_file, _upsert_changed(("load_id", "source_file"), tables), tables.checkpoint, "update")
+    """Per-load arrival metrics: each batch stores per (load, file) partials."""
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        partials = batch.groupBy("load_id", "source_file").agg(
+            F.count(F.lit(1)).cast("bigint").alias("rows"),
+            F.min("landed_at").alias("first_landed_at"),
+            F.max("landed_at").alias("last_landed_at"),
+        )
+        _write_partials(partials, tables, batch_id)
+
+    run_available(landing_stream(spark, landing_root, max_files), process, tables.checkpoint)
 
 
 def load_metrics_state(spark: SparkSession, tables: StreamTables) -> DataFrame:
-    per_file = store.read(spark, tables.keyed, ("load_id", "source_file", "rows", "first_landed_at", "last_landed_at"))
-    return per_file.groupBy("load_id").agg(
+    partials = spark.read.parquet(tables.keyed)
+    return partials.groupBy("load_id").agg(
         F.sum("rows").cast("bigint").alias("rows"),
-        F.count(F.lit(1)).cast("bigint").alias("files"),
+        F.count_distinct("source_file").cast("bigint").alias("files"),
         F.min("first_landed_at").alias("first_landed_at"),
         F.max("last_landed_at").alias("last_landed_at"),
     )
