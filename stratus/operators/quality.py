@@ -169,7 +169,12 @@ def rule_counts(df: DataFrame, rules: Sequence[Rule], group_by: Sequence[str] =
         per_key = stage.groupBy(*keys).agg(F.sum("_n").alias("_k"))
         per_group = per_key.groupBy(*group_by) if group_by else per_key.groupBy()
         counted = per_group.agg(F.sum(F.when(F.col("_k") > 1, F.col("_k")).otherwise(0)).alias(f"_u{i}"))
-        result = result.join(counted, on=group_by, how="left") if group_by else result.join(counted)
+        if group_by:
+            result = result.join(counted, on=group_by, how="left")
+        else:
+            # Both sides are single-row aggregates; a constant key keeps it an equi-join.
+            one = F.lit(1).alias("_one")
+            result = result.select("*", one).join(counted.select("*", one), on="_one").drop("_one")
     return result
 
 

@@ -194,3 +194,59 @@ def maintenance_report(
         F.coalesce("files", zero).alias("files"),
         F.coalesce("files_rewritten", zero).alias("files_rewritten"),
     )
+
+
+# ------------------------------------------------------------------ compaction on disk
+
+
+def stored_files(spark, path: str) -> DataFrame:
+    """Live files of a partitioned Parquet table: ``file_path, partition_value,
+    file_size_in_bytes, record_count``.  Only file metadata and footers are read."""
+    from stratus.sources import store
+
+    df = spark.read.option("mergeSchema", "true").parquet(path)
+    return df.groupBy(
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col(store.PARTITION_COL).cast("string").alias("partition_value"),
+        F.col("_metadata.file_size").alias("file_size_in_bytes"),
+    ).agg(F.count(F.lit(1)).cast("bigint").alias("record_count"))
+
+
+def compact_table(
+    spark,
+    path: str,
+    staging: str,
+    small_bytes: int = SMALL_FILE_BYTES,
+    target_bytes: int = TARGET_FILE_BYTES,
+    min_small_files: int = MIN_SMALL_FILES,
+) -> DataFrame:
+    """Rewrite the fragmented partitions of a partitioned Parquet table; rows do not change.
+
+    Partitions holding at least ``min_small_files`` small files are read,
+    rebalanced into files of about ``target_bytes`` (records per file derived
+    from the partition's bytes per record) and published in place of the old
+    files; other partitions are not touched.  Returns the plan with the file
+    count actually found after the rewrite.
+    """
+    from stratus.sources import store
+
+    before = stored_files(spark, path).withColumn("table_name", F.lit(path))
+    plan = compaction_plan(before, small_bytes, target_bytes, min_small_files).checkpoint(eager=True)
+    chosen = plan.filter("rewrite").select("partition_value", "records")
+    sizes = before.groupBy("partition_value").agg(F.sum("file_size_in_bytes").alias("_bytes"))
+    per_record = chosen.join(sizes, "partition_value").agg(F.max(F.col("_bytes") / F.col("records")).alias("b")).first()["b"]
+    if per_record:
+        rows_per_file = max(1, int(target_bytes / per_record))
+        data = spark.read.option("mergeSchema", "true").parquet(path)
+        picked = data.join(chosen.select(F.col("partition_value").alias(store.PARTITION_COL)), store.PARTITION_COL, "left_semi")
+        picked.hint("rebalance", store.PARTITION_COL).write.mode("overwrite").option(
+            "maxRecordsPerFile", rows_per_file
+        ).partitionBy(store.PARTITION_COL).parquet(staging)
+        staged = spark.read.option("mergeSchema", "true").parquet(staging)
+        staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(store.PARTITION_COL).parquet(path)
+    after = stored_files(spark, path).groupBy("partition_value").agg(
+        F.count(F.lit(1)).cast("bigint").alias("files_found"), F.sum("record_count").cast("bigint").alias("records_found")
+    )
+    return plan.join(after, "partition_value", "left").select(
+        "partition_value", "files_before", "small_files", "rewrite", "files_after", "files_found", "records", "records_found"
+    )

@@ -105,3 +105,11 @@ def test_quarantine_reasons_are_sorted_and_complete(spark, known):
         ["date_valid", "location_in_set", "load_id_not_null", "temperature_2m_max_between",
          "temperature_2m_min_between", "precipitation_sum_min", "temperature_max_ge_min"]
     )
+
+
+def test_uniqueness_on_fewer_keys_than_the_shared_grouping(spark, known):
+    rows = [("2024-01-01", "new_york"), ("2024-01-01", "london"), ("2024-01-02", "atlantis")]
+    df = spark.createDataFrame(rows, "date string, location string")
+    rules = [quality.in_table("location", known, "known"), quality.unique(("date",), "date_unique")]
+    out = {r.rule: r.unexpected_count for r in quality.run_suite(df, rules).collect()}
+    assert out == {"known": 1, "date_unique": 2}
