@@ -250,3 +250,37 @@ def compact_table(
     return plan.join(after, "partition_value", "left").select(
         "partition_value", "files_before", "small_files", "rewrite", "files_after", "files_found", "records", "records_found"
     )
+
+
+def compact_unpartitioned(
+    spark,
+    path: str,
+    staging: str,
+    small_bytes: int = SMALL_FILE_BYTES,
+    target_bytes: int = TARGET_FILE_BYTES,
+    min_small_files: int = MIN_SMALL_FILES,
+) -> dict:
+    """Rewrite an unpartitioned Parquet table into files of about ``target_bytes`` when it
+    holds at least ``min_small_files`` small files; rows do not change."""
+    files = spark.read.parquet(path).groupBy(
+        F.col("_metadata.file_path").alias("f"), F.col("_metadata.file_size").alias("s")
+    ).agg(F.count(F.lit(1)).alias("n"))
+    stats = files.agg(
+        F.count(F.lit(1)).alias("files"),
+        F.count_if(F.col("s") < small_bytes).alias("small"),
+        F.sum("s").alias("bytes"),
+        F.sum("n").alias("records"),
+    ).first()
+    report = {"files_before": stats["files"], "small_files": stats["small"], "records": stats["records"] or 0}
+    rewrite = stats["small"] >= min_small_files and stats["records"]
+    if rewrite:
+        rows_per_file = max(1, int(target_bytes / (stats["bytes"] / stats["records"])))
+        spark.read.parquet(path).hint("rebalance").write.mode("overwrite").option(
+            "maxRecordsPerFile", rows_per_file
+        ).parquet(staging)
+        spark.read.parquet(staging).write.mode("overwrite").parquet(path)
+    after = spark.read.parquet(path).agg(
+        F.count_distinct(F.col("_metadata.file_path")).alias("files"), F.count(F.lit(1)).alias("records")
+    ).first()
+    report.update(rewrite=bool(rewrite), files_after=after["files"], records_after=after["records"])
+    return report

@@ -132,3 +132,18 @@ def test_scan_skips_bookkeeping_and_tolerates_bad_lines(spark, tmp_path):
     first = [r for r in rows if r.date == "2024-01-01"][0]
     assert first.temperature_2m_max is None and first._bronze_source_file.endswith("x.jsonl.gz")
     assert any(r.date is None and r.location is None for r in rows)
+
+
+def test_frame_contract_accepts_new_columns_and_refuses_type_changes(spark):
+    import pytest
+
+    from stratus.sources import contract
+
+    old = spark.createDataFrame([("2024-01-01", 1.0)], "date string, temperature_2m_max double")
+    new = spark.createDataFrame([("2024-01-02", 2.0, 3.0)], "date string, temperature_2m_max double, wind double")
+    merged = contract.apply(old, new)
+    assert sorted(tuple(r) for r in merged.collect()) == [("2024-01-01", 1.0, None), ("2024-01-02", 2.0, 3.0)]
+    assert contract.check(old.schema, new.schema).verdict == "evolved"
+    changed = spark.createDataFrame([("2024-01-03", "2.0")], "date string, temperature_2m_max string")
+    with pytest.raises(contract.SchemaContractViolation):
+        contract.apply(old, changed)

@@ -72,3 +72,18 @@ def test_lineage_handles_long_chains(spark):
     df = spark.createDataFrame(rows, "table_name string, snapshot_id long, parent_id long, committed_at timestamp")
     out = {r.snapshot_id: r.depth for r in upkeep.lineage(df).collect()}
     assert all(out[i] == n - 1 - i for i in range(n))
+
+
+def test_maintenance_compacts_layers_and_keeps_rows(spark, tmp_path, sf001):
+    from stratus.plans import maintenance
+    from stratus.plans.layout import Layout
+    from stratus.sources import store
+
+    layout = Layout(str(tmp_path / "lake"))
+    silver = spark.read.parquet(f"{sf001}/daily_weather.parquet").withColumn(store.PARTITION_COL, store.month_partition())
+    silver.repartition(8).write.partitionBy(store.PARTITION_COL).parquet(layout.silver)
+    silver.drop(store.PARTITION_COL).repartition(9).write.parquet(layout.gold)
+    report = {r.table: r for r in maintenance.maintain(spark, layout).collect()}
+    assert report["silver"].rewritten and report["silver"].files_after < report["silver"].files_before
+    assert report["gold"].rewritten and report["gold"].files_after == 1
+    assert all(r.records == r.records_after for r in report.values())
