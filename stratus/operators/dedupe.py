@@ -35,9 +35,27 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column])
     return df.withColumn("_rank", F.row_number().over(window)).filter(F.col("_rank") == 1).drop("_rank")
 
 
+def with_arrival_columns(rows: DataFrame) -> DataFrame:
+    """Make sure ``landed_at`` and ``source_file`` exist for the latest-row order.
+
+    Rows scanned into bronze carry their provenance as ``_bronze_ingested_at``
+    and ``_bronze_source_file``; those stand in when the landed columns are
+    absent (NULL when neither is there, which ranks lowest).
+    """
+    present = set(rows.columns)
+    for name, stand_in, kind in (
+        ("landed_at", "_bronze_ingested_at", "timestamp"),
+        ("source_file", "_bronze_source_file", "string"),
+    ):
+        if name not in present:
+            value = F.col(stand_in) if stand_in in present else F.lit(None).cast(kind)
+            rows = rows.withColumn(name, value)
+    return rows
+
+
 def latest_landed(landed: DataFrame) -> DataFrame:
     """Cleaned landed rows reduced to the newest copy per (date, location), all columns kept."""
-    return latest_per_key(clean_keys(landed), ("date", "location"), latest_load_order())
+    return latest_per_key(clean_keys(with_arrival_columns(landed)), ("date", "location"), latest_load_order())
 
 
 def dedupe_latest(landed: DataFrame, metrics: Sequence[str] = METRICS) -> DataFrame:

@@ -9,12 +9,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
 from stratus.operators import dedupe, merge, quality, summary
-from stratus.operators.clean import clean_keys
 from stratus.plans.layout import Layout
 from stratus.session import ensure_checkpoint_dir
 from stratus.sources import landing, store
@@ -54,20 +53,26 @@ def _count(spark: SparkSession, path: str) -> int:
     return spark.read.parquet(path).count()
 
 
+def _replace_counted(df: DataFrame, path: str, name: str) -> int:
+    """Replace the table at ``path`` with ``df``, counting the rows as they are written."""
+    observation = Observation(name)
+    store.replace(df.observe(observation, F.count(F.lit(1)).alias("rows")), path)
+    return int(observation.get["rows"])
+
+
 def refresh_bronze(landed: DataFrame, known_locations: DataFrame, layout: Layout) -> LayerRun:
     """Gate landed rows (with provenance) and replace bronze only when all seven rules pass."""
     spark = landed.sparkSession
     run = LayerRun("bronze", quality.collect_report(quality.landing_report(landed, known_locations)))
     if run.passed:
-        store.replace(landed, layout.bronze)
+        run.row_count = _replace_counted(landed, layout.bronze, "bronze_rows")
         run.written = True
-        run.row_count = _count(spark, layout.bronze)
     return run
 
 
 def silver_rows(bronze: DataFrame) -> DataFrame:
     """Latest load's row per (date, location) from bronze, NULL dates kept so the gate sees them."""
-    latest = dedupe.latest_per_key(clean_keys(bronze), ("date", "location"), dedupe.latest_load_order())
+    latest = dedupe.latest_landed(bronze)
     return latest.select(
         "date",
         "location",
@@ -98,9 +103,8 @@ def refresh_silver(bronze: DataFrame, layout: Layout, run_time: Column | None =
 
 def refresh_gold(silver: DataFrame, layout: Layout) -> LayerRun:
     """Rebuild the monthly summary from silver and replace gold."""
-    spark = silver.sparkSession
-    store.replace(summary.monthly_summary(silver), layout.gold)
-    return LayerRun("gold", [], True, _count(spark, layout.gold))
+    rows = _replace_counted(summary.monthly_summary(silver), layout.gold, "gold_rows")
+    return LayerRun("gold", [], True, rows)
 
 
 def refresh_all(landing_root: str, known_locations: DataFrame, layout: Layout, run_time: Column | None = None) -> list[LayerRun]:

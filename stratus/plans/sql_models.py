@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.operators import merge, quality
+from stratus.operators import dedupe, merge, quality
 from stratus.plans.layout import Layout
 from stratus.sources import store
 
@@ -98,7 +98,8 @@ def _view(df: DataFrame, stem: str) -> str:
 def staging_view(bronze: DataFrame) -> str:
     """Register the staging model as a temporary view over ``bronze``; returns its name."""
     spark = bronze.sparkSession
-    return _view(spark.sql(STAGING_MODEL_SQL.format(bronze=_view(bronze, "bronze"))), "stg_weather_bronze")
+    source = _view(dedupe.with_arrival_columns(bronze), "bronze")
+    return _view(spark.sql(STAGING_MODEL_SQL.format(bronze=source)), "stg_weather_bronze")
 
 
 def silver_model(spark: SparkSession, staging: str) -> DataFrame:

@@ -79,7 +79,10 @@ def batch_latest(batch: DataFrame) -> DataFrame:
 
 def merge_latest(rows: DataFrame, tables: StreamTables, batch_id: int) -> DataFrame:
     """Upsert state rows into the daily state with the version guard; returns touched months."""
-    merge.upsert(rows, tables.daily, version_col=STATE_VERSION, workspace=tables.staging(batch_id, "daily"))
+    # Rows come from a top-1 per key, so their keys are unique by construction.
+    merge.upsert(
+        rows, tables.daily, version_col=STATE_VERSION, workspace=tables.staging(batch_id, "daily"), check_unique=False
+    )
     return rows.select(store.month_partition().alias(store.PARTITION_COL)).distinct()
 
 
