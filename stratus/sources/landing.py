@@ -49,13 +49,24 @@ def append_landing(rows: DataFrame, root: str, entity_col: str = "location") ->
     )
 
 
-def scan_landing(spark: SparkSession, root: str, schema: StructType = LANDING_SCHEMA) -> DataFrame:
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists on its (Hadoop) file system."""
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath)
+
+
+def scan_landing(
+    spark: SparkSession, root: str, schema: StructType = LANDING_SCHEMA, missing_ok: bool = False
+) -> DataFrame:
     """Every line of every data file under ``root``, parsed with ``schema``.
 
     A broken line gives a row of NULLs, unknown fields are ignored and a
     value of the wrong type is NULL.  Entity folders are not turned into
-    columns.
+    columns.  With ``missing_ok`` a landing zone that does not exist yet
+    (a first run) reads as no rows.
     """
+    if missing_ok and not folder_exists(spark, root):
+        return spark.createDataFrame([], schema)
     return (
         spark.read.schema(schema)
         .option("recursiveFileLookup", "true")

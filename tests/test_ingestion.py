@@ -147,3 +147,31 @@ def test_frame_contract_accepts_new_columns_and_refuses_type_changes(spark):
     changed = spark.createDataFrame([("2024-01-03", "2.0")], "date string, temperature_2m_max string")
     with pytest.raises(contract.SchemaContractViolation):
         contract.apply(old, changed)
+
+
+def test_fetch_and_land_with_a_stand_in_transport(spark, tmp_path):
+    import pytest
+
+    from stratus.plans import ingest
+
+    # Made-up archive answer for the test: every request gets two days.
+    def transport(url):
+        body = {"daily": {"time": ["2026-01-01", "2026-01-02"], "temperature_2m_max": [1.5, 2.5],
+                          "temperature_2m_min": [0.5, 1.0], "precipitation_sum": [0.0, 3.2]}}
+        assert "timezone=UTC" in url and "daily=temperature_2m_max%2Ctemperature_2m_min%2Cprecipitation_sum" in url
+        return 200, json.dumps(body)
+
+    entities = spark.createDataFrame([("a", 1.0, 2.0), ("b", 3.0, 4.0)], "location string, latitude double, longitude double")
+    root = str(tmp_path / "landing")
+    report = ingest.fetch_and_land(spark, entities, root, "1800000000.5", as_of="2026-01-03", transport=transport, parallelism=2).first()
+    assert (report.status, report.requests, report.landed_rows) == ("completed", 2, 4)
+    assert landing.scan_landing(spark, root).filter(F.col("load_id") == "1800000000.5").count() == 4
+    # The cursors now stand at 2026-01-02, so a same-day rerun plans nothing.
+    rerun = ingest.fetch_and_land(spark, entities, root, "1800000001.5", as_of="2026-01-03", transport=transport).first()
+    assert (rerun.requests, rerun.landed_rows) == (0, 0)
+
+    def failing(url):
+        return 500, "upstream error"
+
+    with pytest.raises(Exception):
+        ingest.fetch_and_land(spark, entities, str(tmp_path / "other"), "1800000002.5", as_of="2026-01-03", transport=failing)
