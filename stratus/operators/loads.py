@@ -106,3 +106,41 @@ def corrections(landed: DataFrame) -> DataFrame:
         *[f"prev_{m}" for m in METRICS],
         *METRICS,
     )
+
+
+RETRY_SUFFIX = ".retry.jsonl.gz"
+ORIGINAL_SUFFIX = ".jsonl.gz"
+
+
+def retry_file_audit(landed: DataFrame) -> DataFrame:
+    """Compare every file landed again under a retry name with its original.
+
+    Each file is reduced in one aggregation to its row count and an
+    order-independent fingerprint (the exact decimal sum of a 64-bit hash of
+    every whole row); a retry file is ``identical`` when both match its
+    original's.  The pairing then joins per-file summaries only.
+    """
+    content = F.xxhash64(
+        "date", "location", *METRICS, "load_id", "row_id",
+        *[F.isnull(c) for c in ("date", "location", *METRICS, "load_id", "row_id")],
+    )
+    per_file = landed.groupBy("source_file").agg(
+        F.count(F.lit(1)).cast("bigint").alias("rows"),
+        F.sum(content.cast("decimal(38,0)")).alias("fingerprint"),
+        F.max("load_id").alias("load_id"),
+    )
+    retries = per_file.filter(F.col("source_file").endswith(RETRY_SUFFIX)).select(
+        F.col("source_file").alias("retry_file"),
+        F.regexp_replace("source_file", r"\.retry\.jsonl\.gz$", ORIGINAL_SUFFIX).alias("original_file"),
+        "load_id",
+        F.col("rows").alias("retry_rows"),
+        F.col("fingerprint").alias("_retry_fp"),
+    )
+    originals = per_file.select(
+        F.col("source_file").alias("original_file"), F.col("rows").alias("original_rows"), F.col("fingerprint").alias("_orig_fp")
+    )
+    joined = retries.join(originals, "original_file", "left")
+    identical = F.coalesce(
+        (F.col("retry_rows") == F.col("original_rows")) & (F.col("_retry_fp") == F.col("_orig_fp")), F.lit(False)
+    )
+    return joined.select("retry_file", "original_file", "load_id", "retry_rows", "original_rows", identical.alias("identical"))

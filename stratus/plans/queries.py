@@ -367,3 +367,16 @@ def impute_missing_temperatures(spark: SparkSession, root: str) -> DataFrame:
     model = models.fit_min_temperature(train)
     features = held_out.select("date", "location", TEMPERATURE_MAX, PRECIPITATION)
     return models.predict_min_temperature(features, model).select("date", "location", "predicted_temperature_2m_min")
+
+
+# ------------------------------------------------------------ landing health
+
+
+def location_staleness(spark: SparkSession, root: str) -> DataFrame:
+    """Known locations that never landed or stopped landing, as of the planning day."""
+    return series.staleness(landing_rows(spark, root), locations(spark, root), PLANNING_AS_OF)
+
+
+def retry_file_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Files landed again under a retry name, and whether each is an exact copy of its original."""
+    return loads.retry_file_audit(landing_rows(spark, root))

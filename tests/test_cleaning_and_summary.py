@@ -140,3 +140,26 @@ def test_summary_does_not_depend_on_partitioning(spark, partitions):
     base = sorted(summary.monthly_summary(daily(spark, rows)).collect())
     spread = sorted(summary.monthly_summary(daily(spark, rows).repartition(partitions)).collect())
     assert base == spread
+
+
+def test_retry_audit_fingerprint(spark):
+    from stratus.operators import loads
+
+    def file(name, rows):
+        return [(d, "a", v, 0.0, 0.0, "1", rid, name, T0) for d, v, rid in rows]
+
+    base = [("2024-01-01", 1.0, "r1"), ("2024-01-02", None, "r2")]
+    rows = (
+        file("x.0.jsonl.gz", base)
+        + file("x.0.retry.jsonl.gz", list(reversed(base)))  # same lines, other order
+        + file("y.0.jsonl.gz", base)
+        + file("y.0.retry.jsonl.gz", [("2024-01-01", 1.0, "r1"), ("2024-01-02", 0.0, "r2")])  # one value changed
+        + file("z.0.jsonl.gz", base)
+        + file("z.0.retry.jsonl.gz", base + base[:1])  # a line read twice
+        + file("w.0.jsonl.gz", [("2024-01-01", None, "r1")])
+        + file("w.0.retry.jsonl.gz", [("2024-01-01", None, None)])  # NULL row id
+        + file("v.0.retry.jsonl.gz", base)  # original never landed
+    )
+    out = {r.retry_file[0]: r for r in loads.retry_file_audit(spark.createDataFrame(rows, LANDED)).collect()}
+    assert out["x"].identical and not out["y"].identical and not out["z"].identical and not out["w"].identical
+    assert out["v"].original_rows is None and not out["v"].identical
