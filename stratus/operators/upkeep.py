@@ -239,10 +239,11 @@ def compact_table(
         rows_per_file = max(1, int(target_bytes / per_record))
         data = spark.read.option("mergeSchema", "true").parquet(path)
         picked = data.join(chosen.select(F.col("partition_value").alias(store.PARTITION_COL)), store.PARTITION_COL, "left_semi")
-        picked.hint("rebalance", store.PARTITION_COL).write.mode("overwrite").option(
+        staged_path = store.fresh_folder(staging)
+        picked.hint("rebalance", store.PARTITION_COL).write.mode("errorifexists").option(
             "maxRecordsPerFile", rows_per_file
-        ).partitionBy(store.PARTITION_COL).parquet(staging)
-        staged = spark.read.option("mergeSchema", "true").parquet(staging)
+        ).partitionBy(store.PARTITION_COL).parquet(staged_path)
+        staged = spark.read.option("mergeSchema", "true").parquet(staged_path)
         staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(store.PARTITION_COL).parquet(path)
     after = stored_files(spark, path).groupBy("partition_value").agg(
         F.count(F.lit(1)).cast("bigint").alias("files_found"), F.sum("record_count").cast("bigint").alias("records_found")
@@ -275,10 +276,13 @@ def compact_unpartitioned(
     rewrite = stats["small"] >= min_small_files and stats["records"]
     if rewrite:
         rows_per_file = max(1, int(target_bytes / (stats["bytes"] / stats["records"])))
-        spark.read.parquet(path).hint("rebalance").write.mode("overwrite").option(
+        from stratus.sources import store
+
+        staged_path = store.fresh_folder(staging)
+        spark.read.parquet(path).hint("rebalance").write.mode("errorifexists").option(
             "maxRecordsPerFile", rows_per_file
-        ).parquet(staging)
-        spark.read.parquet(staging).write.mode("overwrite").parquet(path)
+        ).parquet(staged_path)
+        spark.read.parquet(staged_path).write.mode("overwrite").parquet(path)
     after = spark.read.parquet(path).agg(
         F.count_distinct(F.col("_metadata.file_path")).alias("files"), F.count(F.lit(1)).alias("records")
     ).first()

@@ -9,6 +9,7 @@ and leaves every other partition and its files alone.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -52,14 +53,15 @@ def create_if_missing(spark: SparkSession, path: str, schema: StructType, partit
 def publish_partitions(df: DataFrame, path: str, staging: str) -> None:
     """Replace exactly the partitions present in ``df`` (which carries ``PARTITION_COL``).
 
-    The rows are first written to ``staging`` -- cutting the lineage back to
+    The rows are first written to a new folder under ``staging`` -- cutting the lineage back to
     the table being rewritten -- and then moved in with dynamic partition
     overwrite.  The staged write is rebalanced on the partition column, so
     each partition gets few, well-sized files while adaptive execution still
     splits a partition that holds a large share of the rows.  The staged copy is kept until publishing has succeeded.
     """
-    df.hint("rebalance", PARTITION_COL).write.mode("overwrite").partitionBy(PARTITION_COL).parquet(staging)
-    staged = df.sparkSession.read.option("mergeSchema", "true").parquet(staging)
+    staged_path = fresh_folder(staging)
+    df.hint("rebalance", PARTITION_COL).write.mode("errorifexists").partitionBy(PARTITION_COL).parquet(staged_path)
+    staged = df.sparkSession.read.option("mergeSchema", "true").parquet(staged_path)
     (
         staged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -68,6 +70,11 @@ def publish_partitions(df: DataFrame, path: str, staging: str) -> None:
     )
 
 
+def fresh_folder(parent: str) -> str:
+    """A new, uniquely named folder under ``parent`` for one staged write."""
+    return f"{parent.rstrip('/')}/{uuid.uuid4().hex}"
+
+
 def month_partition(date_col: str = "date") -> Column:
     """Default silver partitioning: the calendar month of the key's date.
 
