@@ -83,3 +83,15 @@ def month_partition(date_col: str = "date") -> Column:
     time, not with the number of entities.
     """
     return F.coalesce(F.date_format(F.col(date_col), "yyyy-MM"), F.lit("none"))
+
+
+def day_bucket_partition(buckets: int, date_col: str = "date", entity_col: str = "location") -> Column:
+    """Finer partitioning for large tables: the key's day plus a hash bucket of the entity.
+
+    A micro-batch or a daily load then rewrites only the (day, bucket)
+    partitions it touches -- a small slice of a month -- at the price of
+    ``days x buckets`` folders.
+    """
+    day = F.coalesce(F.date_format(F.col(date_col), "yyyy-MM-dd"), F.lit("none"))
+    bucket = F.pmod(F.xxhash64(F.col(entity_col)), F.lit(buckets)).cast("string")
+    return F.concat(day, F.lit("_b"), bucket)

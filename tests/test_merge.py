@@ -84,3 +84,12 @@ def test_upsert_plan_prunes_untouched_partitions(spark, tmp_path):
     text = plan._jdf.queryExecution().executedPlan().toString()
     assert "dynamicpruning" in text.lower() or "PartitionFilters: [isnotnull" in text
     assert plan.count() == 1
+
+
+def test_upsert_with_day_bucket_partitions(spark, tmp_path):
+    path = str(tmp_path / "silver")
+    part = store.day_bucket_partition(4)
+    merge.upsert(frame(spark, [("2024-01-01", "a", 1.0, "1"), ("2024-01-02", "b", 2.0, "1")]), path, partition=part, workspace=str(tmp_path / "w1"))
+    merge.upsert(frame(spark, [("2024-01-02", "b", 3.0, "2")]), path, partition=part, workspace=str(tmp_path / "w2"))
+    assert table(spark, path) == [(dt.date(2024, 1, 1), "a", 1.0, "1"), (dt.date(2024, 1, 2), "b", 3.0, "2")]
+    assert len([p for p in os.listdir(path) if p.startswith(store.PARTITION_COL)]) == 2
