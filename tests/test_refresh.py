@@ -75,3 +75,27 @@ def test_sql_models_create_then_merge(spark, tmp_path):
     merged = spark.read.parquet(layout.sql_silver)
     assert merged.count() == 12
     assert merged.filter((F.col("date") == "2024-01-02") & (F.col("location") == "mumbai")).first().temperature_2m_max == 32.0
+
+
+def test_dataframe_sql_and_streaming_paths_agree(spark, tmp_path):
+    from stratus.streaming import jobs
+
+    layout = Layout(str(tmp_path / "lake"))
+    landing.append_landing(load(spark, "1700000001.5", [1, 2, 3, 4], 10.0), layout.landing)
+    landing.append_landing(load(spark, "1700000002.5", [3, 4, 5], 20.0), layout.landing)
+    landing.append_landing(load(spark, "1700000000.5", [5, 6], 30.0), layout.landing)  # an older load landing late
+    runs = refresh.refresh_all(layout.landing, known(spark), layout)
+    assert all(r.passed for r in runs)
+    cols = ["date", "location", "temperature_2m_max", "temperature_2m_min", "precipitation_sum", "ingestion_load_id"]
+    dataframe_path = sorted(tuple(r) for r in store.read(spark, layout.silver, cols).collect())
+
+    scanned = landing.with_provenance(landing.scan_landing(spark, layout.landing))
+    sql_models.run_models(scanned, known(spark), layout)
+    sql_path = sorted(tuple(r) for r in store.read(spark, layout.sql_silver, cols).collect())
+
+    tables = jobs.StreamTables(str(tmp_path / "stream"))
+    jobs.refresh_on_arrival(spark, layout.landing, known(spark), tables, max_files=2)
+    streaming_path = sorted(tuple(r) for r in jobs.latest_state(spark, tables).collect())
+
+    assert dataframe_path == sql_path == streaming_path
+    assert len(dataframe_path) == 24
