@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from stratus.llm import decontamination
+from stratus.llm import byte_pairs, decontamination
+from stratus.llm import token_counts as counts
+from stratus.session import new_workspace
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -14,3 +18,15 @@ def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
     """Words and benchmark items that each document shares with the benchmark."""
     return decontamination.contamination_report(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def token_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Tokens of each document under the byte-level BPE vocabulary, by way of a new count cache."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return counts.token_count_report(_table(spark, root, "documents"), tokenizer, new_workspace(spark, "token-counts"))
+
+
+def byte_pair_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Encode each document to token ids and decode the ids again."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return byte_pairs.round_trip_report(_table(spark, root, "documents"), ranks)

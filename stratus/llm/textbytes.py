@@ -61,8 +61,8 @@ class Words(NamedTuple):
 
 
 def blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[Block]:
-    """Cut a column of texts into blocks of about ``limit`` bytes; null counts as empty."""
-    column = pc.fill_null(texts.cast(pa.large_string()), "")
+    """Cut a column of texts or bytes into blocks of about ``limit`` bytes; null counts as empty."""
+    column = pc.fill_null(texts.cast(pa.large_binary()), b"")
     offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1]
     data = np.frombuffer(column.buffers()[2] or b"", np.uint8)
     at = 0
