@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stratus.llm import byte_pairs, decontamination
+from stratus.llm import byte_pairs, chat, decontamination, quality, sentence_dedup, web_archives
 from stratus.llm import token_counts as counts
 from stratus.session import new_workspace
 
@@ -30,3 +30,25 @@ def byte_pair_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Encode each document to token ids and decode the ids again."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     return byte_pairs.round_trip_report(_table(spark, root, "documents"), ranks)
+
+
+def speaker_views(spark: SparkSession, root: str) -> DataFrame:
+    """Each conversation rendered once per speaker, with that speaker as the assistant."""
+    return chat.speaker_views(_table(spark, root, "conversations"))
+
+
+def repeated_sentences(spark: SparkSession, root: str) -> DataFrame:
+    """Documents without the passages that an earlier document already has."""
+    return sentence_dedup.repeated_sentence_report(_table(spark, root, "documents"))
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Write all pages as WARC archives and read the records back."""
+    folder = new_workspace(spark, "archives")
+    web_archives.write_archives(_table(spark, root, "pages"), folder, date="2025-01-01T00:00:00Z")
+    return web_archives.read_archives(spark, folder).drop("payload", "url")
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Text statistics of each document and whether the quality rules keep it."""
+    return quality.quality_report(_table(spark, root, "documents"))

@@ -99,16 +99,21 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return np.cumprod(up, dtype=np.uint64), np.cumprod(down, dtype=np.uint64)
 
 
-def prefix_hashes(data: np.ndarray) -> np.ndarray:
-    """Running polynomial hash: the input of ``span_hashes``."""
-    up, _ = _powers(1 << max(21, int(len(data)).bit_length()))
-    total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_CODES[data] * up[: len(data)], out=total[1:])
+def running_hash(codes: np.ndarray) -> np.ndarray:
+    """Polynomial hash of every prefix of 64-bit codes: the input of ``span_hashes``."""
+    up, _ = _powers(1 << max(21, int(len(codes)).bit_length()))
+    total = np.zeros(len(codes) + 1, np.uint64)
+    np.cumsum(codes * up[: len(codes)], out=total[1:])
     return total
 
 
+def prefix_hashes(data: np.ndarray) -> np.ndarray:
+    """``running_hash`` over bytes."""
+    return running_hash(_BYTE_CODES[data])
+
+
 def span_hashes(prefix: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """64-bit hashes of data[start:end] for many spans at once; equal bytes give equal hashes."""
+    """64-bit hashes of the items start:end for many spans at once; equal items give equal hashes."""
     _, down = _powers(1 << max(21, int(len(prefix) - 1).bit_length()))
     return mix((prefix[end] - prefix[start]) * down[start] + (end - start).astype(np.uint64))
 
@@ -149,10 +154,11 @@ def list_array(values: pa.Array, counts: np.ndarray) -> pa.ListArray:
 
 
 def add_columns(
-    frame: DataFrame, fields: str, column: str, compute: Callable[[Block], dict[str, pa.Array | np.ndarray]]
+    frame: DataFrame, fields: str, column: str, compute: Callable[..., dict[str, pa.Array | np.ndarray]], *beside: str
 ) -> DataFrame:
     """Add columns that ``compute`` derives from the texts of ``column``, block by block.
 
+    ``compute`` also gets the block's values of the columns named in ``beside``.
     ``fields`` lists the new columns as DDL.  As with ``withColumn``, a new
     column replaces one of the same name, whatever its case.  Rows keep their
     partition and order, so nothing is shuffled.
@@ -160,14 +166,14 @@ def add_columns(
     new = StructType.fromDDL(fields)
     taken = {name.lower() for name in new.names}
     kept = [name for name in frame.columns if name.lower() not in taken]
-    source = frame.select(*[frame[f"`{name}`"] for name in kept], frame[f"`{column}`"].alias("_text"))
+    source = frame.select(*[frame[f"`{name}`"] for name in kept], *[frame[f"`{name}`"].alias(f"_in{i}") for i, name in enumerate([column, *beside])])
     schema = StructType([source.schema[name] for name in kept] + new.fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0
             for block in blocks(batch.column(len(kept))):
-                made = compute(block)
+                made = compute(block, *[batch.column(len(kept) + 1 + i).slice(at, len(block)) for i in range(len(beside))])
                 columns = [batch.column(i).slice(at, len(block)) for i in range(len(kept))]
                 columns += [pa.array(made[name]) if isinstance(made[name], np.ndarray) else made[name] for name in new.names]
                 yield pa.RecordBatch.from_arrays(columns, [*kept, *new.names])
