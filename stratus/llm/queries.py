@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stratus.llm import byte_pairs, chat, decontamination, quality, sentence_dedup, web_archives
+from stratus.llm import byte_pairs, chat, decontamination, quality, sentence_dedup, shingle_join, substring_dedup, web_archives
 from stratus.llm import token_counts as counts
 from stratus.session import new_workspace
 
@@ -52,3 +52,13 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Text statistics of each document and whether the quality rules keep it."""
     return quality.quality_report(_table(spark, root, "documents"))
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The group of documents with similar text that each document belongs to."""
+    return shingle_join.shingle_report(_table(spark, root, "documents"))
+
+
+def repeated_bytes(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of each document without the long strings that occur more than once."""
+    return substring_dedup.repeated_bytes_report(_table(spark, root, "documents"))

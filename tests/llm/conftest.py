@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import sys
+from pathlib import Path
+
 import pytest
 
+sys.path.insert(0, str(Path(__file__).parents[2]))
+
 DOCUMENT = "doc_id long, text string, lang string, source string, n_chars long"
 
 
