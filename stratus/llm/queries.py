@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stratus.llm import byte_pairs, chat, decontamination, quality, sentence_dedup, shingle_join, substring_dedup, web_archives
+from stratus.llm import byte_pairs, chat, decontamination, language_model, quality, sentence_dedup, shingle_join, substring_dedup, web_archives
 from stratus.llm import token_counts as counts
 from stratus.session import new_workspace
 
@@ -62,3 +62,8 @@ def similar_documents(spark: SparkSession, root: str) -> DataFrame:
 def repeated_bytes(spark: SparkSession, root: str) -> DataFrame:
     """What is left of each document without the long strings that occur more than once."""
     return substring_dedup.repeated_bytes_report(_table(spark, root, "documents"))
+
+
+def text_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log probability of each document under a model trained on the others."""
+    return language_model.score_report(_table(spark, root, "documents"))
