@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 ROLL_BYTES = 256 << 20
 
 #: Payload bytes of a shard, which one task writes.
-SHARD_BYTES = 1 << 30
+SHARD_BYTES = 64 << 20
 
 _MANIFEST = "file string, temporary string, records long, bytes long, sha256 string"
 _RECORDS = (
@@ -83,9 +83,20 @@ def write_archives(
     chosen = sized.groupBy(F.col("sha1").alias("same")).agg(F.max("page_id").alias("response"))
     refers_to = F.when(F.col("page_id") < F.col("response"), F.col("response"))
     key = F.xxhash64("page_id", "url", "sha1")
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), 500):
+                part = batch.slice(at, 500)
+                records = [_record(row["page_id"], row["url"], row["html"], None, row["size"], row["sha1"], date) for row in part.to_pylist()]
+                columns = [part["page_id"], part["url"], part["size"], part["sha1"], pa.array(records, pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, ["page_id", "url", "size", "sha1", "packed"])
+
+    # Responses are compressed before they are shuffled.
+    packed = sized.mapInArrow(pack, "page_id long, url string, size long, sha1 binary, packed binary")
     rows = (
-        sized.join(chosen, F.col("sha1") == F.col("same"), "left")
-        .select("page_id", "url", F.when(refers_to.isNull(), F.col("html")).alias("html"), refers_to.alias("refers_to"), "size", "sha1", key.alias("key"))
+        packed.join(chosen, F.col("sha1") == F.col("same"), "left")
+        .select("page_id", "url", F.when(refers_to.isNull(), F.col("packed")).alias("packed"), refers_to.alias("refers_to"), "size", "sha1", key.alias("key"))
         .withColumn("shard", F.floor((F.shiftrightunsigned("key", 32) * shards) / F.lit(float(1 << 32))).cast("int"))
         .repartition(shards, "shard")
         .sortWithinPartitions("shard", "key", "page_id", "url")
@@ -105,7 +116,7 @@ def write_archives(
         schema = pa.schema([("file", pa.string()), ("temporary", pa.string()), ("records", pa.int64()), ("bytes", pa.int64()), ("sha256", pa.string())])
         for batch in batches:
             for row in zip(*batch.columns, strict=True):
-                *record, _, at = (value.as_py() for value in row)
+                page_id, url, packed, refers_to, length, sha1, _, at = (value.as_py() for value in row)
                 if out and (at != shard or size >= roll_bytes):
                     yield done()
                     out = None
@@ -113,7 +124,7 @@ def write_archives(
                     shard, part = at, part + 1 if at == shard else 0
                     name, temporary, records, size = f"{shard:06d}-{part:04d}.warc.gz", f"{uuid.uuid4().hex}.warc.gz", 0, 0
                     out, digest = store.open_output_stream(f"{path}/{temporary}", compression=None), hashlib.sha256()
-                packed = _record(*record, date)
+                packed = packed or _record(page_id, url, None, refers_to, length, sha1, date)
                 out.write(packed)
                 digest.update(packed)
                 records, size = records + 1, size + len(packed)
