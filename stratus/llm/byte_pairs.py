@@ -24,7 +24,7 @@ from stratus.llm.textbytes import Block, add_columns
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Words whose ids a Python worker remembers before it starts afresh.
-_KNOWN_WORDS = 600_000
+_KNOWN_WORDS = 250_000
 
 # Each round contracts every occurrence of a word's lowest-ranked pair, from the
 # left: "run" counts such pairs right before a token, and after an odd number of
