@@ -11,10 +11,8 @@ from stratus.functions.columns import TEMPERATURE_MAX, month_key
 
 # Greenwald-Khanna accuracy: the rank error is at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
-# Relative standard deviation of the HyperLogLog++ distinct-count sketch.
-DISTINCT_RSD = 0.01
-# Groups smaller than this are counted exactly instead of sketched.
-EXACT_DISTINCT_BELOW = 10_000
+# Size of the distinct-count sketch as a power of two: a standard error of about 0.7%.
+SKETCH_BITS = 14
 
 
 def monthly_quantiles(daily: DataFrame, column: str = TEMPERATURE_MAX, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
@@ -43,35 +41,12 @@ def _short(column: str) -> str:
     return "temp_max" if column == TEMPERATURE_MAX else column
 
 
-def distinct_per_group(
-    df: DataFrame, group: str, column: str, rsd: float = DISTINCT_RSD, exact_below: int = EXACT_DISTINCT_BELOW
-) -> DataFrame:
-    """Per non-NULL ``group``: exact ``rows`` and an estimate of distinct ``column`` values.
-
-    Groups with at least ``exact_below`` rows use the HyperLogLog++ sketch
-    (relative standard error ``rsd``, so a 5% bound is five standard errors).
-    Smaller groups, where a sketch's register collisions are a large relative
-    error, are counted exactly; that pass touches only their rows, at most
-    ``exact_below`` per group.
-    """
-    keyed = df.filter(F.col(group).isNotNull())
-    sketched = keyed.groupBy(group).agg(
-        F.count(F.lit(1)).cast("bigint").alias("rows"),
-        F.approx_count_distinct(column, rsd).cast("bigint").alias("_sketch"),
-    )
-    small = sketched.filter(F.col("rows") < exact_below).select(group)
-    exact = (
-        keyed.join(small, group, "left_semi")
-        .filter(F.col(column).isNotNull())
-        .select(group, column)
-        .distinct()
-        .groupBy(group)
-        .agg(F.count(F.lit(1)).cast("bigint").alias("_exact"))
-    )
-    estimate = F.when(F.col("rows") < exact_below, F.coalesce(F.col("_exact"), F.lit(0).cast("bigint"))).otherwise(
-        F.col("_sketch")
+def distinct_per_group(df: DataFrame, group: str, column: str, bits: int = SKETCH_BITS) -> DataFrame:
+    """Per non-NULL ``group``: exact ``rows`` and an estimate of distinct ``column`` values, NULL not counted."""
+    sketch = F.hll_sketch_estimate(F.hll_sketch_agg(column, F.lit(bits)))
+    return df.filter(F.col(group).isNotNull()).groupBy(group).agg(
+        F.count(F.lit(1)).cast("bigint").alias("rows"), sketch.cast("bigint").alias(f"approx_distinct_{column}s")
     )
-    return sketched.join(exact, group, "left").select(group, "rows", estimate.alias(f"approx_distinct_{column}s"))
 
 
 def bernoulli_sample(df: DataFrame, fraction: float, seed: int) -> DataFrame:

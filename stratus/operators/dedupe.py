@@ -20,13 +20,11 @@ from stratus.operators.clean import clean_keys
 # Order that picks the newest landed copy of a day: greatest load id compared
 # as text (NULL lowest), then latest arrival, then greatest file and row id so
 # that the choice never depends on partitioning.
+LATEST_LOAD_ORDER = ("load_id", "landed_at", "source_file", "row_id")
+
+
 def latest_load_order() -> tuple[Column, ...]:
-    return (
-        F.col("load_id").desc_nulls_last(),
-        F.col("landed_at").desc_nulls_last(),
-        F.col("source_file").desc_nulls_last(),
-        F.col("row_id").desc_nulls_last(),
-    )
+    return tuple(F.col(name).desc_nulls_last() for name in LATEST_LOAD_ORDER)
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:

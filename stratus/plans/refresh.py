@@ -1,7 +1,7 @@
 """Layer refresh jobs: landing to bronze, bronze to silver, silver to gold.
 
 Each job gates its input with a rule suite before writing; a failed gate
-ends the run after its report and leaves the layer (and every later layer)
+raises :class:`RefreshFailed` with its report and leaves the layer (and every later layer)
 as it was.  Layers talk to each other only through stored tables.
 """
 
@@ -43,6 +43,14 @@ class LayerRun:
         return all(r["success"] for r in self.report)
 
 
+class RefreshFailed(quality.QualityGateError):
+    """A gate stopped the refresh; ``runs`` holds the layers up to the one that failed."""
+
+    def __init__(self, runs: list[LayerRun]) -> None:
+        super().__init__(runs[-1].layer, runs[-1].report)
+        self.runs = runs
+
+
 def report_frame(spark: SparkSession, runs: list[LayerRun]) -> DataFrame:
     """The collected gate reports of ``runs`` as one small DataFrame, in run order."""
     rows = [tuple(r[c] for c in REPORT_SCHEMA.fieldNames()) for run in runs for r in run.report]
@@ -64,9 +72,10 @@ def refresh_bronze(landed: DataFrame, known_locations: DataFrame, layout: Layout
     """Gate landed rows (with provenance) and replace bronze only when all seven rules pass."""
     spark = landed.sparkSession
     run = LayerRun("bronze", quality.collect_report(quality.landing_report(landed, known_locations)))
-    if run.passed:
-        run.row_count = _replace_counted(landed, layout.bronze, "bronze_rows")
-        run.written = True
+    if not run.passed:
+        raise RefreshFailed([run])
+    run.row_count = _replace_counted(landed, layout.bronze, "bronze_rows")
+    run.written = True
     return run
 
 
@@ -93,11 +102,13 @@ def refresh_silver(bronze: DataFrame, layout: Layout, run_time: Column | None =
     ensure_checkpoint_dir(spark)
     rows = silver_rows(bronze).checkpoint(eager=True)
     run = LayerRun("silver", quality.collect_report(quality.silver_report(rows)))
-    if run.passed:
-        stamp = run_time if run_time is not None else F.current_timestamp()
-        merge.upsert(rows.withColumn("updated_at", stamp), layout.silver, workspace=layout.scratch + "/silver")
-        run.written = True
-        run.row_count = _count(spark, layout.silver)
+    if not run.passed:
+        raise RefreshFailed([run])
+    stamped = rows.withColumn("updated_at", run_time if run_time is not None else F.current_timestamp())
+    store.create_if_missing(spark, layout.silver, stamped.schema)
+    merge.upsert(stamped, layout.silver, workspace=layout.scratch + "/silver")
+    run.written = True
+    run.row_count = _count(spark, layout.silver)
     return run
 
 
@@ -108,17 +119,13 @@ def refresh_gold(silver: DataFrame, layout: Layout) -> LayerRun:
 
 
 def refresh_all(landing_root: str, known_locations: DataFrame, layout: Layout, run_time: Column | None = None) -> list[LayerRun]:
-    """Landing to gold in one call; the first failed gate stops every later write."""
+    """Landing to gold in one call; the first failed gate raises and stops every later write."""
     spark = known_locations.sparkSession
     stamp = run_time if run_time is not None else F.current_timestamp()
     landed = landing.with_provenance(landing.scan_landing(spark, landing_root), stamp)
     bronze = refresh_bronze(landed, known_locations, layout)
-    runs = [bronze]
-    if not bronze.passed:
-        return runs
-    silver = refresh_silver(spark.read.parquet(layout.bronze), layout, stamp)
-    runs.append(silver)
-    if not silver.passed:
-        return runs
-    runs.append(refresh_gold(store.read(spark, layout.silver), layout))
-    return runs
+    try:
+        silver = refresh_silver(spark.read.parquet(layout.bronze), layout, stamp)
+    except RefreshFailed as failed:
+        raise RefreshFailed([bronze, *failed.runs]) from None
+    return [bronze, silver, refresh_gold(store.read(spark, layout.silver), layout)]

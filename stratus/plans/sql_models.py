@@ -33,43 +33,34 @@ FROM {bronze}
 WHERE date IS NOT NULL AND location IS NOT NULL
 """
 
-# Silver model: latest load's row per (date, location); merged on that key.
+# Silver model: the newest landed copy of each day and location, by the same order
+# as the DataFrame path.  Days that are no valid date share the key NULL.
 SILVER_MODEL_SQL = """
-WITH ranked AS (
-    SELECT
-        *,
-        row_number() OVER (
-            PARTITION BY date, location
-            ORDER BY load_id DESC NULLS LAST, landed_at DESC, source_file DESC, row_id DESC
-        ) AS rn
+SELECT date, location, newest.*, current_timestamp() AS updated_at
+FROM (
+    SELECT date, location, max_by(
+        struct(temperature_2m_max, temperature_2m_min, precipitation_sum, load_id AS ingestion_load_id), struct({order})
+    ) AS newest
     FROM {staging}
+    GROUP BY date, location
 )
-SELECT
-    date,
-    location,
-    temperature_2m_max,
-    temperature_2m_min,
-    precipitation_sum,
-    load_id AS ingestion_load_id,
-    current_timestamp() AS updated_at
-FROM ranked
-WHERE rn = 1 AND date IS NOT NULL
 """
 
-# Gold model: monthly measures; averages and totals exact on decimals, NaN-aware.
+# Gold model: monthly measures; averages and totals exact on decimals, or
+# on doubles where a value (NaN, infinite, beyond 29 digits) is no decimal.
 GOLD_MODEL_SQL = """
 SELECT
     date_format(date, 'yyyy-MM') AS year_month,
     location,
-    CASE WHEN bool_or(isnan(temperature_2m_max)) THEN double('NaN')
+    CASE WHEN bool_or(temperature_2m_max IS NOT NULL AND try_cast(temperature_2m_max AS DECIMAL(38, 9)) IS NULL) THEN round(avg(temperature_2m_max), 2)
          ELSE CAST(round(avg(try_cast(temperature_2m_max AS DECIMAL(38, 9))), 2) AS DOUBLE) END AS avg_temp_max_c,
-    CASE WHEN bool_or(isnan(temperature_2m_min)) THEN double('NaN')
+    CASE WHEN bool_or(temperature_2m_min IS NOT NULL AND try_cast(temperature_2m_min AS DECIMAL(38, 9)) IS NULL) THEN round(avg(temperature_2m_min), 2)
          ELSE CAST(round(avg(try_cast(temperature_2m_min AS DECIMAL(38, 9))), 2) AS DOUBLE) END AS avg_temp_min_c,
     round(max(temperature_2m_max), 2) AS max_temp_max_c,
     round(min(temperature_2m_min), 2) AS min_temp_min_c,
-    CASE WHEN bool_or(isnan(precipitation_sum)) THEN double('NaN')
+    CASE WHEN bool_or(precipitation_sum IS NOT NULL AND try_cast(precipitation_sum AS DECIMAL(38, 9)) IS NULL) THEN round(sum(precipitation_sum), 2)
          ELSE CAST(round(sum(try_cast(precipitation_sum AS DECIMAL(38, 9))), 2) AS DOUBLE) END AS total_precipitation_mm,
-    CASE WHEN bool_or(isnan(precipitation_sum)) THEN double('NaN')
+    CASE WHEN bool_or(precipitation_sum IS NOT NULL AND try_cast(precipitation_sum AS DECIMAL(38, 9)) IS NULL) THEN round(avg(precipitation_sum), 2)
          ELSE CAST(round(avg(try_cast(precipitation_sum AS DECIMAL(38, 9))), 2) AS DOUBLE) END AS avg_precipitation_mm,
     CAST(count_if(precipitation_sum > 0) AS BIGINT) AS days_with_precipitation,
     CAST(count(*) AS BIGINT) AS days_observed
@@ -102,7 +93,7 @@ def staging_view(bronze: DataFrame) -> str:
 
 
 def silver_model(spark: SparkSession, staging: str) -> DataFrame:
-    return spark.sql(SILVER_MODEL_SQL.format(staging=staging))
+    return spark.sql(SILVER_MODEL_SQL.format(staging=staging, order=", ".join(dedupe.LATEST_LOAD_ORDER)))
 
 
 def gold_model(silver: DataFrame) -> DataFrame:
@@ -127,7 +118,7 @@ def run_models(bronze: DataFrame, known_locations: DataFrame, layout: Layout) ->
 
 
 def incremental_rows(landed: DataFrame, run_time: Column | None = None) -> DataFrame:
-    """The silver model's rows from landed rows, optionally with a fixed run time."""
+    """The silver model's rows of valid days, optionally with a fixed run time."""
     spark = landed.sparkSession
-    rows = silver_model(spark, staging_view(landed))
+    rows = silver_model(spark, staging_view(landed)).where("date IS NOT NULL")
     return rows if run_time is None else rows.withColumn("updated_at", run_time)

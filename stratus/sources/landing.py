@@ -29,6 +29,9 @@ LANDING_COLUMNS = tuple(f.name for f in LANDING_SCHEMA.fields)
 # Name of the per-entity folders: daily_weather=<entity or its hash>.
 ENTITY_FOLDER = "daily_weather"
 
+# A gzip file is read by one task, so a large load is cut into files of this many lines.
+FILE_RECORDS = 100_000
+
 
 def append_landing(rows: DataFrame, root: str, entity_col: str = "location") -> None:
     """Append rows to ``root`` as gzip JSON lines, one folder per entity.
@@ -40,8 +43,9 @@ def append_landing(rows: DataFrame, root: str, entity_col: str = "location") ->
     """
     (
         rows.select(*LANDING_COLUMNS, path_safe(F.col(entity_col)).alias(ENTITY_FOLDER))
-        .repartition(ENTITY_FOLDER)
+        .hint("rebalance", ENTITY_FOLDER)  # splits an entity that holds many rows over several tasks
         .write.mode("append")
+        .option("maxRecordsPerFile", FILE_RECORDS)
         .option("compression", "gzip")
         .option("ignoreNullFields", "false")
         .partitionBy(ENTITY_FOLDER)

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.errors import AnalysisException
 
+from stratus.session import new_workspace
+
 PARTITION_COL = "_part"
 
 
@@ -37,16 +39,23 @@ def read(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -
 
 
 def replace(df: DataFrame, path: str) -> None:
-    """Replace a whole table's schema and contents; a rerun writes the same rows."""
-    df.write.mode("overwrite").parquet(path)
+    """Replace a whole table's schema and contents; a rerun writes the same rows.
+
+    The rows are computed into a new folder first, so the old table stays as it
+    was when that fails, and ``df`` may read the table it replaces.
+    """
+    spark = df.sparkSession
+    staged = new_workspace(spark, "replace")
+    df.write.parquet(staged)
+    spark.read.schema(df.schema).parquet(staged).write.mode("overwrite").parquet(path)
 
 
-def create_if_missing(spark: SparkSession, path: str, schema: StructType, partition: Column) -> bool:
+def create_if_missing(spark: SparkSession, path: str, schema: StructType) -> bool:
     """Create an empty partitioned table when ``path`` holds none; returns True if created."""
     if exists(spark, path):
         return False
-    empty = spark.createDataFrame([], schema)
-    empty.withColumn(PARTITION_COL, partition).write.mode("overwrite").partitionBy(PARTITION_COL).parquet(path)
+    # A partitioned write without rows leaves no file, hence no schema; one empty partition does.
+    spark.createDataFrame([], schema).write.parquet(f"{path.rstrip('/')}/{PARTITION_COL}=none")
     return True
 
 
@@ -61,7 +70,7 @@ def publish_partitions(df: DataFrame, path: str, staging: str) -> None:
     """
     staged_path = fresh_folder(staging)
     df.hint("rebalance", PARTITION_COL).write.mode("errorifexists").partitionBy(PARTITION_COL).parquet(staged_path)
-    staged = df.sparkSession.read.option("mergeSchema", "true").parquet(staged_path)
+    staged = df.sparkSession.read.schema(df.schema).parquet(staged_path)
     (
         staged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -23,10 +23,12 @@ def daily(**arrays):
     return {"latitude": 40.7, "longitude": -74.0, "daily": arrays}
 
 
-def test_parallel_arrays_become_rows(spark):
-    body = daily(time=["2024-01-01", "2024-01-02"], temperature_2m_max=[5.1, 6.2], temperature_2m_min=[-1.0, 0.5], precipitation_sum=[0.0, 2.3])
-    out = [tuple(r) for r in api.flatten_responses(responses(spark, [body])).orderBy("position").collect()]
-    assert out == [(0, 0, "new_york", "2024-01-01", 5.1, -1.0, 0.0), (0, 1, "new_york", "2024-01-02", 6.2, 0.5, 2.3)]
+def test_each_day_of_a_response_becomes_a_row(spark):
+    days = [f"2023-02-{day}" for day in (26, 27, 28)]
+    highs, lows, rain = [0.4, -3.0, 11.8], [-8.2, -9.0, None], [0.0, 14.6, 0.1]
+    body = daily(precipitation_sum=rain, time=days, temperature_2m_min=lows, temperature_2m_max=highs)
+    out = [tuple(r)[1:2] + tuple(r)[3:] for r in api.flatten_responses(responses(spark, [body])).orderBy("position").collect()]
+    assert out == list(zip(range(3), days, highs, lows, rain))
 
 
 def test_empty_time_and_broken_bodies_give_no_rows(spark):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from stratus.plans import refresh, sql_models
@@ -54,8 +55,9 @@ def test_failed_landing_gate_stops_every_later_write(spark, tmp_path):
     before = silver_rows(spark, layout)
     bad = spark.createDataFrame([("2024-01-09", "atlantis", 5.0, 1.0, 0.0, "1700000003.5", "x")], landing.LANDING_SCHEMA)
     landing.append_landing(bad, layout.landing)
-    runs = refresh.refresh_all(layout.landing, known(spark), layout)
-    assert [r.layer for r in runs] == ["bronze"] and not runs[0].passed and not runs[0].written
+    with pytest.raises(refresh.RefreshFailed) as failed:
+        refresh.refresh_all(layout.landing, known(spark), layout)
+    assert [r.layer for r in failed.value.runs] == ["bronze"] and not failed.value.runs[0].written
     assert spark.read.parquet(layout.bronze).count() == 4
     assert silver_rows(spark, layout) == before
 
