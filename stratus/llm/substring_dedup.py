@@ -3,20 +3,26 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratus.llm.textbytes import Block, add_columns, list_array, prefix_hashes, span_hashes
-from stratus.session import ensure_checkpoint_dir
+from stratus.session import new_workspace
 
 LENGTH = 400
 _GRAM = 48
 #: Bits of the filter that tasks get: 16 MB for a corpus of any size.
 _FILTER_BITS = 27
-_FOUND = "found array<struct<anchor:long,start:int,count:int,stretch:binary>>"
+_FOUND = "found array<struct<anchor:long,digest:long,start:int,count:int,stretch:binary>>"
+_MATCHED = "anchor long, digest long, first struct<place:long,row:long,start:int>, again boolean, shared array<struct<start:int,stop:int>>"
+_SPANS = pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))
+#: Stretches that a task compares at once, where those of one anchor are not more.
+_TOGETHER = 10_000
 
 
 def _stretches(block: Block, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -52,55 +58,50 @@ def _anchors(block: Block, length: int) -> dict[str, pa.Array]:
     return {"anchors": list_array(pa.array(anchor.view(np.int64)), np.bincount(text, minlength=len(block)))}
 
 
-def _candidates(block: Block, length: int, likely: np.ndarray) -> dict[str, pa.Array]:
+def _candidates(block: Block, length: int, likely: Broadcast) -> dict[str, pa.Array]:
     text, start, count, anchor = _stretches(block, length)
     bit = anchor >> np.uint64(64 - _FILTER_BITS)
-    kept = np.flatnonzero(likely[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1)
-    data = block.data.tobytes()
-    pieces = [data[a : a + n + length - 1] for a, n in zip(start[kept].tolist(), count[kept].tolist(), strict=True)]
+    kept = np.flatnonzero(likely.value[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1)
+    data, stop = block.data.tobytes(), start + count + length - 1
+    pieces = [data[a:b] for a, b in zip(start[kept].tolist(), stop[kept].tolist(), strict=True)]
     rows = pa.StructArray.from_arrays(
         [
             pa.array(anchor[kept].view(np.int64)),
+            pa.array(span_hashes(prefix_hashes(block.data), start[kept], stop[kept]).view(np.int64)),
             pa.array(start[kept] - block.offsets[text[kept]], pa.int32()),
             pa.array(count[kept], pa.int32()),
             pa.array(pieces, pa.binary()),
         ],
-        ["anchor", "start", "count", "stretch"],
+        ["anchor", "digest", "start", "count", "stretch"],
     )
     return {"found": list_array(rows, np.bincount(text[kept], minlength=len(block)))}
 
 
-def _repeated(rows: list[tuple[int, int, int, bytes]], length: int, keep_first: bool) -> Iterator[tuple[int, int, int]]:
-    """(row, start, stop) of bytes in strings with another, or an earlier, occurrence among the rows.
+def _shared(stretches: list[bytes], length: int, keep_first: bool) -> list[list[dict[str, int]]]:
+    """For each of some different stretches, its bytes in strings that another, or an earlier, one has.
 
     Strings are put in order of content and then place, as in a suffix array cut off at
     ``length``; neighbours in that order show whether a string has an earlier or a later match.
     """
-    distinct: dict[bytes, int] = {}
-    times = np.zeros(len(rows), np.int64)
-    for _, _, _, stretch in rows:
-        times[distinct.setdefault(stretch, len(distinct))] += 1
-    data = np.frombuffer(b"".join(distinct), np.uint8)
-    sizes = np.fromiter(map(len, distinct), np.int64)
+    data = np.frombuffer(b"".join(stretches), np.uint8)
+    sizes = np.fromiter(map(len, stretches), np.int64)
     begin, counts = np.cumsum(sizes) - sizes, sizes - length + 1
     first = np.cumsum(counts) - counts
     at = np.arange(counts.sum()) + np.repeat(begin - first, counts)
     hashes = span_hashes(prefix_hashes(data), at, at + length)
     order = np.argsort(hashes, kind="stable")
     same = hashes[order][1:] == hashes[order][:-1]
-    earlier, later = np.zeros(len(hashes), bool), np.zeros(len(hashes), bool)
-    earlier[order[1:][same]], later[order[:-1][same]] = True, True
-    seen: set[int] = set()
-    for key, start, _, stretch in rows:
-        i = distinct[stretch]
-        own = slice(first[i], first[i] + counts[i])
-        again = times[i] > 1 and (not keep_first or i in seen)
-        seen.add(i)
-        hit = np.flatnonzero(np.ones(counts[i], bool) if again else earlier[own] if keep_first else earlier[own] | later[own])
-        if len(hit):
-            cut = np.flatnonzero(np.diff(hit) > length)
-            for a, b in zip(hit[[0, *(cut + 1)]].tolist(), hit[[*cut, -1]].tolist(), strict=True):
-                yield key, start + a, start + b + length
+    matched = np.zeros(len(hashes), bool)
+    matched[order[1:][same]] = True
+    if not keep_first:
+        matched[order[:-1][same]] = True
+    found = []
+    for start, count in zip(first.tolist(), counts.tolist(), strict=True):
+        hit = np.flatnonzero(matched[start : start + count])
+        cut = np.flatnonzero(np.diff(hit) > length)
+        edges = zip(hit[[0, *(cut + 1)]].tolist(), hit[[*cut, -1]].tolist(), strict=True) if len(hit) else ()
+        found.append([{"start": a, "stop": b + length} for a, b in edges])
+    return found
 
 
 def _cut(block: Block, found: pa.Array) -> dict[str, pa.Array | np.ndarray]:
@@ -120,6 +121,47 @@ def _cut(block: Block, found: pa.Array) -> dict[str, pa.Array | np.ndarray]:
     return {"kept": pa.array(kept, pa.binary()), "clean": pa.array(clean, pa.string()), "n_removed": np.array(removed, np.int64), "n_spans": np.array(runs, np.int64)}
 
 
+def _match(batches: Iterator[pa.RecordBatch], length: int, keep_first: bool) -> Iterator[pa.RecordBatch]:
+    """Compare stretches that arrive in order of anchor; strings of different anchors are never equal."""
+    held: list[pa.RecordBatch] = []
+    rows = 0
+
+    def done() -> pa.RecordBatch:
+        table = pa.Table.from_batches(held)
+        shared = pa.array(_shared(table["stretch"].to_pylist(), length, keep_first), _SPANS)
+        return table.drop_columns("stretch").append_column("shared", shared).combine_chunks().to_batches()[0]
+
+    for batch in batches:
+        anchors = batch["anchor"].to_numpy()
+        fresh = np.flatnonzero(anchors[1:] != anchors[:-1]) + 1
+        if held and len(anchors) and held[-1]["anchor"][-1].as_py() != anchors[0]:
+            fresh = np.append(0, fresh)
+        at = 0
+        for edge in fresh.tolist():
+            if rows + edge - at >= _TOGETHER:
+                held.append(batch.slice(at, edge - at))
+                yield done()
+                held, rows, at = [], 0, edge
+        if at < len(anchors):
+            held.append(batch.slice(at))
+            rows += len(anchors) - at
+    if held:
+        yield done()
+
+
+def _repeated_anchors(plain: DataFrame, length: int) -> np.ndarray:
+    """Bits of a filter that holds each anchor with two occurrences or more."""
+    anchors = add_columns(plain, "anchors array<long>", "text", partial(_anchors, length=length)).select(F.explode("anchors").alias("anchor"))
+    bit = F.shiftrightunsigned("anchor", 64 - _FILTER_BITS)
+    repeated = anchors.groupBy("anchor").count().where("count > 1").select(bit.alias("bit")).distinct()
+    filled = repeated.groupBy(F.expr("bitmap_bucket_number(bit + 1)").alias("bucket")).agg(F.expr("bitmap_construct_agg(bitmap_bit_position(bit + 1))").alias("bits"))
+    likely = np.zeros((1 << _FILTER_BITS) // 8, np.uint8)
+    for part in filled.toLocalIterator():  # 4096 rows of 4 KB at most
+        size = len(part["bits"])
+        likely[(part["bucket"] - 1) * size : part["bucket"] * size] = np.frombuffer(part["bits"], np.uint8)
+    return likely
+
+
 def cut_repeats(documents: DataFrame, length: int = LENGTH, keep_first: bool = False, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Take out every byte in a string of ``length`` bytes that also starts somewhere else.
 
@@ -129,52 +171,45 @@ def cut_repeats(documents: DataFrame, length: int = LENGTH, keep_first: bool = F
     on the whole input, within a document too, and never cross documents.
 
     Only strings whose anchor occurs twice are compared.  A filter of fixed size picks
-    them, so what it lets through in error costs time but changes nothing.
+    them, so what it lets through in error costs time but changes nothing.  Stretches of
+    text with equal content are merged before those of one anchor meet, so that a passage
+    with very many copies is compared once.
 
-    Null counts as empty, and shorter texts stay as they are.  Rows equal in key and
-    text count as one document.  Columns of the new names are replaced.
+    Null counts as empty, and shorter texts stay as they are.  Rows equal in key and text
+    repeat each other; with ``keep_first`` they count as one document, and all of them
+    keep its first copies.  Columns of the new names are replaced.
     """
     spark = documents.sparkSession
-    ensure_checkpoint_dir(spark)
+    work = new_workspace(spark, "repeats")
     row = F.xxhash64(F.col(key), F.coalesce(text, F.lit("")))
     plain = documents.select(row.alias("row"), F.coalesce(F.col(key).cast("long"), F.lit((1 << 63) - 1)).alias("place"), F.col(text).alias("text"))
-    anchors = add_columns(plain, "anchors array<long>", "text", lambda block: _anchors(block, length)).select(F.explode("anchors").alias("anchor"))
-    bit = F.shiftrightunsigned("anchor", 64 - _FILTER_BITS)
-    repeated = anchors.groupBy("anchor").count().where("count > 1").select(bit.alias("bit")).distinct()
-    filled = repeated.groupBy(F.expr("bitmap_bucket_number(bit + 1)").alias("bucket")).agg(F.expr("bitmap_construct_agg(bitmap_bit_position(bit + 1))").alias("bits"))
-    likely = np.zeros((1 << _FILTER_BITS) // 8, np.uint8)
-    for part in filled.toLocalIterator():  # 4096 rows of 4 KB at most
-        size = len(part["bits"])
-        likely[(part["bucket"] - 1) * size : part["bucket"] * size] = np.frombuffer(part["bits"], np.uint8)
-    shared = spark.sparkContext.broadcast(likely)
-    found = (
-        add_columns(plain, _FOUND, "text", lambda block: _candidates(block, length, shared.value))
-        .select("row", "place", F.explode("found").alias("one"))
-        .select("row", "place", "one.*")
-        .repartition("anchor")
-        .sortWithinPartitions("anchor", "place", "row", "start")
+    likely = spark.sparkContext.broadcast(_repeated_anchors(plain, length))
+    add_columns(plain, _FOUND, "text", partial(_candidates, length=length, likely=likely)).select(
+        "row", "place", F.explode("found").alias("one")
+    ).select(F.struct("place", "row", "one.start").alias("at"), "one.anchor", "one.digest", "one.count", "one.stretch").write.option(
+        "compression", "zstd"
+    ).parquet(f"{work}/stretches")
+    stretches = spark.read.parquet(f"{work}/stretches")
+
+    different = stretches.groupBy("anchor", "digest").agg(
+        F.min("at").alias("first"), F.max("at").alias("last"), F.count("*").alias("times"), F.first("stretch").alias("stretch")
+    )
+    again = F.col("first") != F.col("last") if keep_first else F.col("times") > 1
+    by_anchor = different.select("anchor", "digest", "first", again.alias("again"), "stretch").repartition("anchor").sortWithinPartitions("anchor", "first")
+    matched = by_anchor.mapInArrow(partial(_match, length=length, keep_first=keep_first), _MATCHED)
+    # read back from files, the join below can split the copies of a frequent stretch over tasks
+    matched.where("again or size(shared) > 0").write.parquet(f"{work}/matched")
+
+    whole = F.col("again") & (F.col("at") != F.col("first")) if keep_first else F.col("again")
+    start = F.col("at.start")
+    spans = F.when(whole, F.array(F.struct(start.alias("start"), (start + F.col("count") + (length - 1)).alias("stop")))).otherwise(
+        F.transform("shared", lambda span: F.struct((span.start + start).alias("start"), (span.stop + start).alias("stop")))
+    )
+    covered = (
+        stretches.drop("stretch").join(spark.read.parquet(f"{work}/matched"), ["anchor", "digest"])
+        .select(F.col("at.row").alias("_row"), F.explode(spans).alias("span"))
+        .groupBy("_row").agg(F.collect_set("span").alias("_found"))
     )
-
-    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, last = [], None
-
-        def done() -> pa.RecordBatch:
-            spans = list(_repeated(held, length, keep_first))
-            columns = zip(*spans, strict=True) if spans else ((), (), ())
-            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int32()), strict=True)], ["_row", "start", "stop"])
-
-        for batch in batches:
-            for key, _, anchor, start, count, stretch in zip(*[column.to_pylist() for column in batch.columns], strict=True):
-                if anchor != last and len(held) >= 10_000:  # strings of different anchors are never equal
-                    yield done()
-                    held = []
-                held.append((key, start, count, stretch))
-                last = anchor
-        if held:
-            yield done()
-
-    spans = found.mapInArrow(match, "_row long, start int, stop int").distinct()
-    covered = spans.groupBy("_row").agg(F.collect_list(F.struct("start", "stop")).alias("_found"))
     joined = documents.withColumn("_own", row).join(covered, F.col("_own") == F.col("_row"), "left").drop("_own", "_row")
     return add_columns(joined, "kept binary, clean string, n_removed long, n_spans long", text, _cut, "_found").drop("_found")
 

@@ -77,3 +77,10 @@ def test_odd_tables(spark, corpus):
     assert link_documents(corpus()).count() == 0 and cut_repeats(corpus()).count() == 0
     rows = link_documents(corpus("a b", "a b", "a b", ids=[None, 4, 4]).withColumn("KEYS", F.lit(0))).collect()
     assert sorted((r.doc_id or 0, r.component_id or 0) for r in rows) == [(0, 0), (4, 4), (4, 4)]
+
+
+def test_equal_rows_keep_the_first_copy(spark, corpus):
+    text, other = noise(21, 90), noise(22, 90)
+    rows = cut_repeats(corpus(text, text, other + text, ids=[3, 3, 5]), keep_first=True).orderBy("doc_id").collect()
+    assert [r.clean for r in rows] == [text, text, other]
+    assert {r.n_removed for r in cut_repeats(corpus(text, text, ids=[3, 3])).collect()} == {len(text.encode())}
