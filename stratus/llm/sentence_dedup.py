@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from stratus.llm.textbytes import (
     LOWER, PLAIN_WORD, Block, add_columns, find_words, list_array, prefix_hashes, running_hash, span_hashes,
 )
+from stratus.session import new_workspace
 
 #: A run is extended by whole sentences until it has this many words.
 RUN_WORDS = 20
@@ -100,6 +101,10 @@ def drop_repeated_sentences(documents: DataFrame, least: int = RUN_WORDS, key: s
         .agg(F.min(F.struct("_row", "start")).alias("first"), F.max(F.struct("_row", "start")).alias("last"))
         .where(F.col("first") != F.col("last"))
     )
+    # read back from files, the join below can split the copies of a frequent run over tasks
+    repeated = f"{new_workspace(documents.sparkSession, 'sentences')}/repeated"
+    earliest.drop("last").write.parquet(repeated)
+    earliest = documents.sparkSession.read.parquet(repeated)
     later = runs.join(earliest, F.col("hash") == F.col("_hash")).where(F.struct("_row", "start") != F.col("first"))
     covered = later.groupBy(F.col("_row").alias("_covered")).agg(F.collect_set(F.struct("start", "stop")).alias("_ranges"))
     joined = documents.withColumn("_row", row).join(covered, F.col("_row") == F.col("_covered"), "left").drop("_row", "_covered")
