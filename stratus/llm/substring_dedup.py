@@ -15,8 +15,8 @@ from stratus.llm.textbytes import Block, add_columns, list_array, prefix_hashes,
 from stratus.session import new_workspace
 
 LENGTH = 400
-_GRAM = 48
-#: Bits of the filter that tasks get: 16 MB for a corpus of any size.
+_GRAM = 128
+#: Bits of each filter that tasks get: 16 MB for a corpus of any size.
 _FILTER_BITS = 27
 _FOUND = "found array<struct<anchor:long,digest:long,start:int,count:int,stretch:binary>>"
 _MATCHED = "anchor long, digest long, first struct<place:long,row:long,start:int>, again boolean, shared array<struct<start:int,stop:int>>"
@@ -28,7 +28,7 @@ _TOGETHER = 10_000
 def _stretches(block: Block, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Runs of string starts that share an anchor: text, first start, number of starts, anchor hash.
 
-    The anchor of a string is the smallest hash of its 48-byte pieces, the first of equal
+    The anchor of a string is the smallest hash of its 128-byte pieces, the first of equal
     ones.  It depends on the string alone, so equal strings have equal anchors.
     """
     gram = min(_GRAM, length)
@@ -53,21 +53,33 @@ def _stretches(block: Block, length: int) -> tuple[np.ndarray, np.ndarray, np.nd
     return text[first], starts[first], np.diff([*first, len(starts)]), hashes[anchors[first]]
 
 
+def _digests(block: Block, start: np.ndarray, stop: np.ndarray) -> pa.Array:
+    return pa.array(span_hashes(prefix_hashes(block.data), start, stop).view(np.int64))
+
+
 def _anchors(block: Block, length: int) -> dict[str, pa.Array]:
-    text, _, _, anchor = _stretches(block, length)
-    return {"anchors": list_array(pa.array(anchor.view(np.int64)), np.bincount(text, minlength=len(block)))}
+    text, start, count, anchor = _stretches(block, length)
+    rows = pa.StructArray.from_arrays([pa.array(anchor.view(np.int64)), _digests(block, start, start + count + length - 1)], ["anchor", "digest"])
+    return {"anchors": list_array(rows, np.bincount(text, minlength=len(block)))}
+
 
+def _in_filter(anchor: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    bit = anchor & np.uint64((1 << _FILTER_BITS) - 1)  # the high bits of a smallest hash are mostly zero
+    return (bits[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
-def _candidates(block: Block, length: int, likely: Broadcast) -> dict[str, pa.Array]:
+
+def _candidates(block: Block, length: int, filters: Broadcast) -> dict[str, pa.Array]:
+    """Stretches whose anchor repeats, with their bytes where others of that anchor differ."""
     text, start, count, anchor = _stretches(block, length)
-    bit = anchor >> np.uint64(64 - _FILTER_BITS)
-    kept = np.flatnonzero(likely.value[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1)
+    repeated, varied = filters.value
+    kept = np.flatnonzero(_in_filter(anchor, repeated))
     data, stop = block.data.tobytes(), start + count + length - 1
-    pieces = [data[a:b] for a, b in zip(start[kept].tolist(), stop[kept].tolist(), strict=True)]
+    needed = _in_filter(anchor[kept], varied).tolist()
+    pieces = [data[a:b] if use else None for a, b, use in zip(start[kept].tolist(), stop[kept].tolist(), needed, strict=True)]
     rows = pa.StructArray.from_arrays(
         [
             pa.array(anchor[kept].view(np.int64)),
-            pa.array(span_hashes(prefix_hashes(block.data), start[kept], stop[kept]).view(np.int64)),
+            _digests(block, start[kept], stop[kept]),
             pa.array(start[kept] - block.offsets[text[kept]], pa.int32()),
             pa.array(count[kept], pa.int32()),
             pa.array(pieces, pa.binary()),
@@ -77,15 +89,16 @@ def _candidates(block: Block, length: int, likely: Broadcast) -> dict[str, pa.Ar
     return {"found": list_array(rows, np.bincount(text[kept], minlength=len(block)))}
 
 
-def _shared(stretches: list[bytes], length: int, keep_first: bool) -> list[list[dict[str, int]]]:
+def _shared(stretches: list[bytes | None], length: int, keep_first: bool) -> list[list[dict[str, int]]]:
     """For each of some different stretches, its bytes in strings that another, or an earlier, one has.
 
     Strings are put in order of content and then place, as in a suffix array cut off at
     ``length``; neighbours in that order show whether a string has an earlier or a later match.
     """
-    data = np.frombuffer(b"".join(stretches), np.uint8)
-    sizes = np.fromiter(map(len, stretches), np.int64)
-    begin, counts = np.cumsum(sizes) - sizes, sizes - length + 1
+    whole = [stretch or b"" for stretch in stretches]
+    data = np.frombuffer(b"".join(whole), np.uint8)
+    sizes = np.fromiter(map(len, whole), np.int64)
+    begin, counts = np.cumsum(sizes) - sizes, np.maximum(sizes - length + 1, 0)
     first = np.cumsum(counts) - counts
     at = np.arange(counts.sum()) + np.repeat(begin - first, counts)
     hashes = span_hashes(prefix_hashes(data), at, at + length)
@@ -149,17 +162,24 @@ def _match(batches: Iterator[pa.RecordBatch], length: int, keep_first: bool) ->
         yield done()
 
 
-def _repeated_anchors(plain: DataFrame, length: int) -> np.ndarray:
-    """Bits of a filter that holds each anchor with two occurrences or more."""
-    anchors = add_columns(plain, "anchors array<long>", "text", partial(_anchors, length=length)).select(F.explode("anchors").alias("anchor"))
-    bit = F.shiftrightunsigned("anchor", 64 - _FILTER_BITS)
-    repeated = anchors.groupBy("anchor").count().where("count > 1").select(bit.alias("bit")).distinct()
-    filled = repeated.groupBy(F.expr("bitmap_bucket_number(bit + 1)").alias("bucket")).agg(F.expr("bitmap_construct_agg(bitmap_bit_position(bit + 1))").alias("bits"))
-    likely = np.zeros((1 << _FILTER_BITS) // 8, np.uint8)
-    for part in filled.toLocalIterator():  # 4096 rows of 4 KB at most
-        size = len(part["bits"])
-        likely[(part["bucket"] - 1) * size : part["bucket"] * size] = np.frombuffer(part["bits"], np.uint8)
-    return likely
+def _anchor_filters(plain: DataFrame, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Bits of two filters: anchors that occur twice or more, and those in stretches of different content."""
+    found = add_columns(plain, "anchors array<struct<anchor:long,digest:long>>", "text", partial(_anchors, length=length))
+    anchors = found.select(F.explode("anchors").alias("one")).groupBy("one.anchor").agg(
+        F.count("*").alias("times"), (F.min("one.digest") != F.max("one.digest")).alias("varied")
+    )
+    bit = F.col("anchor").bitwiseAND((1 << _FILTER_BITS) - 1)
+    bits = anchors.where("times > 1").groupBy(bit.alias("bit")).agg(F.max("varied").alias("varied"))
+    position = F.expr("bitmap_bit_position(bit + 1)")
+    filled = bits.groupBy(F.expr("bitmap_bucket_number(bit + 1)").alias("bucket")).agg(
+        F.bitmap_construct_agg(position).alias("repeated"), F.bitmap_construct_agg(F.when(F.col("varied"), position)).alias("varied")
+    )
+    filters = np.zeros((1 << _FILTER_BITS) // 8, np.uint8), np.zeros((1 << _FILTER_BITS) // 8, np.uint8)
+    for part in filled.toLocalIterator():  # 4096 rows of 8 KB at most
+        for bits, name in zip(filters, ("repeated", "varied"), strict=True):
+            size = len(part[name])
+            bits[(part["bucket"] - 1) * size : part["bucket"] * size] = np.frombuffer(part[name], np.uint8)
+    return filters
 
 
 def cut_repeats(documents: DataFrame, length: int = LENGTH, keep_first: bool = False, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -170,8 +190,8 @@ def cut_repeats(documents: DataFrame, length: int = LENGTH, keep_first: bool = F
     ``keep_first`` the first occurrence by key and place stays.  Strings are judged
     on the whole input, within a document too, and never cross documents.
 
-    Only strings whose anchor occurs twice are compared.  A filter of fixed size picks
-    them, so what it lets through in error costs time but changes nothing.  Stretches of
+    Only strings whose anchor occurs twice are compared.  Filters of fixed size pick
+    them, so what they let through in error costs time but changes nothing.  Stretches of
     text with equal content are merged before those of one anchor meet, so that a passage
     with very many copies is compared once.
 
@@ -183,8 +203,8 @@ def cut_repeats(documents: DataFrame, length: int = LENGTH, keep_first: bool = F
     work = new_workspace(spark, "repeats")
     row = F.xxhash64(F.col(key), F.coalesce(text, F.lit("")))
     plain = documents.select(row.alias("row"), F.coalesce(F.col(key).cast("long"), F.lit((1 << 63) - 1)).alias("place"), F.col(text).alias("text"))
-    likely = spark.sparkContext.broadcast(_repeated_anchors(plain, length))
-    add_columns(plain, _FOUND, "text", partial(_candidates, length=length, likely=likely)).select(
+    filters = spark.sparkContext.broadcast(_anchor_filters(plain, length))
+    add_columns(plain, _FOUND, "text", partial(_candidates, length=length, filters=filters)).select(
         "row", "place", F.explode("found").alias("one")
     ).select(F.struct("place", "row", "one.start").alias("at"), "one.anchor", "one.digest", "one.count", "one.stretch").write.option(
         "compression", "zstd"
