@@ -83,6 +83,11 @@ def anomaly_flags(daily: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------ imputation
 
+# Days of its own after which a month's line counts as much as its location's, and a wet-day shift counts half.
+PRIOR_DAYS = 8
+# Added to a group's squared deviations (degrees C squared), so that few or equal values give a flat line.
+RIDGE = 30.0
+
 
 def clean_pairs(daily: DataFrame) -> DataFrame:
     """Days with both temperatures present, plausible and ordered (max >= min)."""
@@ -109,7 +114,7 @@ def _fit(rows: DataFrame, keys: list[str], prefix: str) -> DataFrame:
         F.sum(x * y).alias("sxy"),
     )
     var = F.col("sxx") - F.col("sx") * F.col("sx") / F.col("n")
-    slope = F.when((F.col("n") >= 8) & (var > 1e-6), (F.col("sxy") - F.col("sx") * F.col("sy") / F.col("n")) / var).otherwise(F.lit(0.0))
+    slope = (F.col("sxy") - F.col("sx") * F.col("sy") / F.col("n")) / (var + RIDGE)
     return stats.select(
         *keys,
         slope.alias(f"{prefix}_b"),
@@ -119,7 +124,7 @@ def _fit(rows: DataFrame, keys: list[str], prefix: str) -> DataFrame:
 
 
 def fit_min_temperature(train: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Fit the fill model: per (location, month) lines with a per-location fallback, and a
+    """Fit the fill model: per (location, month) lines drawn towards the location's line, and a
     wet-day residual correction per (location, month, wet)."""
     rows = clean_pairs(train).withColumn("month", F.month("date")).withColumn("wet", _wet(F.col(PRECIPITATION)))
     seasonal = _fit(rows, ["location", "month"], "m")
@@ -133,10 +138,10 @@ def fit_min_temperature(train: DataFrame) -> tuple[DataFrame, DataFrame, DataFra
 
 def _predict_line(rows: DataFrame, seasonal: DataFrame, overall: DataFrame) -> DataFrame:
     joined = rows.join(seasonal, ["location", "month"], "left").join(overall, ["location"], "left")
-    use_month = F.col("m_n") >= 8
-    line = F.when(use_month, F.col("m_a") + F.col("m_b") * F.col(TEMPERATURE_MAX)).otherwise(
-        F.col("l_a") + F.col("l_b") * F.col(TEMPERATURE_MAX)
-    )
+    of_month = F.col("m_a") + F.col("m_b") * F.col(TEMPERATURE_MAX)
+    of_location = F.col("l_a") + F.col("l_b") * F.col(TEMPERATURE_MAX)
+    days = F.coalesce("m_n", F.lit(0))
+    line = (F.coalesce(of_month, F.lit(0.0)) * days + of_location * PRIOR_DAYS) / (days + PRIOR_DAYS)
     return joined.withColumn("_line", line)
 
 
@@ -145,6 +150,6 @@ def predict_min_temperature(rows: DataFrame, model: tuple[DataFrame, DataFrame,
     seasonal, overall, residual = model
     prepared = rows.withColumn("month", F.month("date")).withColumn("wet", _wet(F.col(PRECIPITATION)))
     lined = _predict_line(prepared, seasonal, overall).join(residual, ["location", "month", "wet"], "left")
-    shift = F.when(F.col("wet_n") >= 5, F.col("wet_shift")).otherwise(F.lit(0.0))
+    shift = F.coalesce(F.col("wet_shift") * F.col("wet_n") / (F.col("wet_n") + PRIOR_DAYS), F.lit(0.0))
     predicted = F.least(F.col("_line") + shift, F.col(TEMPERATURE_MAX))
     return lined.withColumn("predicted_temperature_2m_min", predicted.cast("double"))

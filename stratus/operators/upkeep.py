@@ -215,36 +215,35 @@ def stored_files(spark, path: str) -> DataFrame:
 def compact_table(
     spark,
     path: str,
-    staging: str,
     small_bytes: int = SMALL_FILE_BYTES,
     target_bytes: int = TARGET_FILE_BYTES,
     min_small_files: int = MIN_SMALL_FILES,
 ) -> DataFrame:
     """Rewrite the fragmented partitions of a partitioned Parquet table; rows do not change.
 
-    Partitions holding at least ``min_small_files`` small files are read,
-    rebalanced into files of about ``target_bytes`` (records per file derived
-    from the partition's bytes per record) and published in place of the old
-    files; other partitions are not touched.  Returns the plan with the file
-    count actually found after the rewrite.
+    A partition holding at least ``min_small_files`` small files is replaced as a
+    whole by the planned number of even files, each written by one task; other
+    partitions are not read.  Returns the plan with the file count actually found
+    after the rewrite.
     """
     from stratus.sources import store
 
+    ensure_checkpoint_dir(spark)
     before = stored_files(spark, path).withColumn("table_name", F.lit(path))
     plan = compaction_plan(before, small_bytes, target_bytes, min_small_files).checkpoint(eager=True)
-    chosen = plan.filter("rewrite").select("partition_value", "records")
-    sizes = before.groupBy("partition_value").agg(F.sum("file_size_in_bytes").alias("_bytes"))
-    per_record = chosen.join(sizes, "partition_value").agg(F.max(F.col("_bytes") / F.col("records")).alias("b")).first()["b"]
-    if per_record:
-        rows_per_file = max(1, int(target_bytes / per_record))
+    # One row per rewritten partition: the number of its first file among all new files.
+    earlier = Window.orderBy("partition_value").rowsBetween(Window.unboundedPreceding, -1)
+    chosen = plan.filter("rewrite").select(
+        F.col("partition_value").alias(store.PARTITION_COL),
+        F.col("files_after").alias("_files"),
+        F.coalesce(F.sum("files_after").over(earlier), F.lit(0)).alias("_first"),
+    )
+    total = chosen.agg(F.sum("_files")).first()[0]
+    if total:
         data = spark.read.option("mergeSchema", "true").parquet(path)
-        picked = data.join(chosen.select(F.col("partition_value").alias(store.PARTITION_COL)), store.PARTITION_COL, "left_semi")
-        staged_path = store.fresh_folder(staging)
-        picked.hint("rebalance", store.PARTITION_COL).write.mode("errorifexists").option(
-            "maxRecordsPerFile", rows_per_file
-        ).partitionBy(store.PARTITION_COL).parquet(staged_path)
-        staged = spark.read.option("mergeSchema", "true").parquet(staged_path)
-        staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(store.PARTITION_COL).parquet(path)
+        target = F.col("_first") + F.pmod(F.xxhash64(*data.columns), F.col("_files"))
+        placed = data.join(chosen, store.PARTITION_COL).repartitionById(int(total), target.cast("int")).select(data.columns)
+        placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(store.PARTITION_COL).parquet(path)
     after = stored_files(spark, path).groupBy("partition_value").agg(
         F.count(F.lit(1)).cast("bigint").alias("files_found"), F.sum("record_count").cast("bigint").alias("records_found")
     )
@@ -256,35 +255,25 @@ def compact_table(
 def compact_unpartitioned(
     spark,
     path: str,
-    staging: str,
     small_bytes: int = SMALL_FILE_BYTES,
     target_bytes: int = TARGET_FILE_BYTES,
     min_small_files: int = MIN_SMALL_FILES,
 ) -> dict:
-    """Rewrite an unpartitioned Parquet table into files of about ``target_bytes`` when it
+    """Rewrite an unpartitioned Parquet table into the planned number of files when it
     holds at least ``min_small_files`` small files; rows do not change."""
-    files = spark.read.parquet(path).groupBy(
-        F.col("_metadata.file_path").alias("f"), F.col("_metadata.file_size").alias("s")
-    ).agg(F.count(F.lit(1)).alias("n"))
-    stats = files.agg(
-        F.count(F.lit(1)).alias("files"),
-        F.count_if(F.col("s") < small_bytes).alias("small"),
-        F.sum("s").alias("bytes"),
-        F.sum("n").alias("records"),
-    ).first()
-    report = {"files_before": stats["files"], "small_files": stats["small"], "records": stats["records"] or 0}
-    rewrite = stats["small"] >= min_small_files and stats["records"]
-    if rewrite:
-        rows_per_file = max(1, int(target_bytes / (stats["bytes"] / stats["records"])))
-        from stratus.sources import store
-
-        staged_path = store.fresh_folder(staging)
-        spark.read.parquet(path).hint("rebalance").write.mode("errorifexists").option(
-            "maxRecordsPerFile", rows_per_file
-        ).parquet(staged_path)
-        spark.read.parquet(staged_path).write.mode("overwrite").parquet(path)
-    after = spark.read.parquet(path).agg(
-        F.count_distinct(F.col("_metadata.file_path")).alias("files"), F.count(F.lit(1)).alias("records")
-    ).first()
-    report.update(rewrite=bool(rewrite), files_after=after["files"], records_after=after["records"])
-    return report
+    from stratus.sources import store
+
+    def files() -> DataFrame:
+        name, size = F.col("_metadata.file_path"), F.col("_metadata.file_size")
+        return spark.read.parquet(path).groupBy(name.alias("file_path"), size.alias("file_size_in_bytes")).agg(F.count(F.lit(1)).alias("record_count"))
+
+    whole = files().select("*", F.lit(path).alias("table_name"), F.lit(None).cast("string").alias("partition_value"))
+    plan = compaction_plan(whole, small_bytes, target_bytes, min_small_files).first()
+    if plan is None:  # a table without rows
+        return {"files_before": 0, "small_files": 0, "records": 0, "rewrite": False, "files_after": 0, "records_after": 0}
+    if plan["rewrite"]:
+        store.replace(spark.read.parquet(path), path, plan["files_after"])
+    after = files().agg(F.count(F.lit(1)).alias("files"), F.sum("record_count").alias("records")).first()
+    return {name: plan[name] for name in ("files_before", "small_files", "records", "rewrite")} | {
+        "files_after": after["files"], "records_after": after["records"]
+    }

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.operators import quality
+from stratus.operators import dedupe, merge, quality, repair
 from stratus.plans.layout import Layout
 
 
@@ -34,3 +34,19 @@ def gate_rows(landed: DataFrame, known_locations: DataFrame, layout: Layout) ->
         raise RowCountMismatch(f"accepted and quarantined rows {counts} do not add up to {expected}")
     rejected = stored.filter(F.col("outcome") == "quarantined")
     return quality.quarantine_summary(rejected)
+
+
+def repair_quarantine(spark: SparkSession, known_locations: DataFrame, layout: Layout) -> DataFrame:
+    """Mend quarantined rows where text or path settle their keys, and merge them into silver.
+
+    The outcome is written beside the quarantine, partitioned by ``status``: what is still
+    rejected stays there with its reasons.  Repaired rows reach silver by the version guard,
+    so they never replace a row of a newer load.  Landing files are not touched.
+    """
+    stored = spark.read.parquet(layout.root + "/gated/landing_rows").filter(F.col("outcome") == "quarantined")
+    outcome = layout.root + "/gated/repairs"
+    repair.repair_rows(stored.drop("outcome"), known_locations).write.mode("overwrite").partitionBy("status").parquet(outcome)
+    judged = spark.read.parquet(outcome)
+    mended = judged.filter(F.col("status") == "repaired").drop("status", "reasons")
+    merge.upsert(dedupe.merge_source(mended), layout.silver, version_col="ingestion_load_id", check_unique=False)
+    return judged

@@ -39,7 +39,7 @@ def maintain(spark: SparkSession, layout: Layout, **thresholds) -> DataFrame:
     for name, path in (("silver", layout.silver), ("sql_silver", layout.sql_silver)):
         if not store.exists(spark, path):
             continue
-        plan = upkeep.compact_table(spark, path, f"{layout.scratch}/compact/{name}", **thresholds)
+        plan = upkeep.compact_table(spark, path, **thresholds)
         t = plan.agg(
             F.sum("files_before"), F.sum("small_files"), F.max(F.col("rewrite").cast("int")),
             F.sum("files_found"), F.sum("records"), F.sum("records_found"),
@@ -48,7 +48,7 @@ def maintain(spark: SparkSession, layout: Layout, **thresholds) -> DataFrame:
     for name, path in (("bronze", layout.bronze), ("gold", layout.gold), ("sql_gold", layout.sql_gold)):
         if not store.exists(spark, path):
             continue
-        r = upkeep.compact_unpartitioned(spark, path, f"{layout.scratch}/compact/{name}", **thresholds)
+        r = upkeep.compact_unpartitioned(spark, path, **thresholds)
         rows.append((name, r["files_before"], r["small_files"], r["rewrite"], r["files_after"], r["records"], r["records_after"]))
     for row in rows:
         if row[5] != row[6]:

@@ -10,14 +10,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.functions.columns import METRICS, PRECIPITATION, TEMPERATURE_MAX, TEMPERATURE_MIN
+from stratus.functions.columns import METRICS, PRECIPITATION, TEMPERATURE_MAX, TEMPERATURE_MIN, iso_day
 from stratus.operators import (
     approx,
     clean,
     cursor,
     dedupe,
+    history,
     loads,
+    merge,
     models,
+    normals,
     ordering,
     profile,
     quality,
@@ -28,6 +31,7 @@ from stratus.operators import (
 )
 from stratus.plans import gating, refresh
 from stratus.plans.layout import fresh_layout
+from stratus.session import new_workspace
 from stratus.sources import api, landing
 from stratus.sources.tables import landing_rows, locations, read_table
 
@@ -354,18 +358,23 @@ def quarantine_bad_rows(spark: SparkSession, root: str) -> DataFrame:
 HOLDOUT_DAY = 15
 
 
+def _latest_valid(spark: SparkSession, root: str) -> DataFrame:
+    """Latest row per known location and day, stored once because the models read it several times."""
+    path = new_workspace(spark, "latest-valid")
+    series.latest_valid(landing_rows(spark, root), locations(spark, root)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def temperature_anomaly_flags(spark: SparkSession, root: str) -> DataFrame:
     """Daily temperatures breaking range rules or far outside their location's season."""
-    return models.anomaly_flags(series.latest_valid(landing_rows(spark, root), locations(spark, root)))
+    return models.anomaly_flags(_latest_valid(spark, root))
 
 
 def impute_missing_temperatures(spark: SparkSession, root: str) -> DataFrame:
     """Predicted minimum temperature of held-out days (the 15th), from a model fitted on the rest."""
-    latest = series.latest_valid(landing_rows(spark, root), locations(spark, root))
-    held_out = models.clean_pairs(latest).filter(F.dayofmonth("date") == HOLDOUT_DAY)
-    train = latest.join(held_out.select("date", "location"), ["date", "location"], "left_anti")
-    model = models.fit_min_temperature(train)
-    features = held_out.select("date", "location", TEMPERATURE_MAX, PRECIPITATION)
+    known = models.clean_pairs(_latest_valid(spark, root))
+    model = models.fit_min_temperature(known.filter(F.dayofmonth("date") != HOLDOUT_DAY))
+    features = known.filter(F.dayofmonth("date") == HOLDOUT_DAY).select("date", "location", TEMPERATURE_MAX, PRECIPITATION)
     return models.predict_min_temperature(features, model).select("date", "location", "predicted_temperature_2m_min")
 
 
@@ -380,3 +389,26 @@ def location_staleness(spark: SparkSession, root: str) -> DataFrame:
 def retry_file_audit(spark: SparkSession, root: str) -> DataFrame:
     """Files landed again under a retry name, and whether each is an exact copy of its original."""
     return loads.retry_file_audit(landing_rows(spark, root))
+
+
+# ------------------------------------------------------------ history, reports and repairs
+
+
+def daily_value_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each day's values with the time it was in force."""
+    return history.value_history(landing_rows(spark, root))
+
+
+def monthly_climate_report(spark: SparkSession, root: str) -> DataFrame:
+    """Each month beside its location's normal for that calendar month, with 12-month precipitation."""
+    return normals.climate_report(latest_monthly_summary(spark, root))
+
+
+def repair_quarantined_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Gate the landed rows, load the accepted ones into silver, then repair and merge what was quarantined."""
+    layout, known = fresh_layout(spark, "repair"), locations(spark, root).select("location")
+    gating.gate_rows(landing_rows(spark, root), known, layout)
+    accepted = spark.read.parquet(layout.root + "/gated/landing_rows").filter(F.col("outcome") == "accepted")
+    merge.upsert(dedupe.merge_source(accepted), layout.silver, check_unique=False)
+    judged = gating.repair_quarantine(spark, known, layout)
+    return judged.select("row_id", "source_file", "status", "reasons", iso_day("date").alias("date"), "location", "load_id")

@@ -106,7 +106,7 @@ def refresh_silver(bronze: DataFrame, layout: Layout, run_time: Column | None =
         raise RefreshFailed([run])
     stamped = rows.withColumn("updated_at", run_time if run_time is not None else F.current_timestamp())
     store.create_if_missing(spark, layout.silver, stamped.schema)
-    merge.upsert(stamped, layout.silver, workspace=layout.scratch + "/silver")
+    merge.upsert(stamped, layout.silver)
     run.written = True
     run.row_count = _count(spark, layout.silver)
     return run

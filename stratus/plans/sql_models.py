@@ -108,7 +108,7 @@ def run_models(bronze: DataFrame, known_locations: DataFrame, layout: Layout) ->
     spark = bronze.sparkSession
     staging = staging_view(bronze)
     merge.materialize_incremental(
-        silver_model(spark, staging), layout.sql_silver, workspace=layout.scratch + "/sql_silver"
+        silver_model(spark, staging), layout.sql_silver
     )
     stored_silver = store.read(spark, layout.sql_silver, SILVER_COLUMNS)
     store.replace(gold_model(stored_silver), layout.sql_gold)

@@ -2,14 +2,12 @@
 
 Silver-style tables are partitioned on a column derived from their key, so
 an upsert rewrites only the partitions its source touches: merged rows are
-staged in a folder of their own and then published with dynamic partition
-overwrite, which replaces exactly the partitions present in the staged data
-and leaves every other partition and its files alone.
+published with dynamic partition overwrite, which replaces exactly the
+partitions present in them and leaves every other partition and its files alone.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -38,16 +36,17 @@ def read(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -
     return df.select(*cols)
 
 
-def replace(df: DataFrame, path: str) -> None:
+def replace(df: DataFrame, path: str, files: int | None = None) -> None:
     """Replace a whole table's schema and contents; a rerun writes the same rows.
 
     The rows are computed into a new folder first, so the old table stays as it
-    was when that fails, and ``df`` may read the table it replaces.
+    was when that fails, and ``df`` may read the table it replaces.  ``files`` sets the number of files.
     """
     spark = df.sparkSession
     staged = new_workspace(spark, "replace")
     df.write.parquet(staged)
-    spark.read.schema(df.schema).parquet(staged).write.mode("overwrite").parquet(path)
+    rows = spark.read.schema(df.schema).parquet(staged)
+    (rows.repartition(files) if files else rows).write.mode("overwrite").parquet(path)
 
 
 def create_if_missing(spark: SparkSession, path: str, schema: StructType) -> bool:
@@ -59,29 +58,16 @@ def create_if_missing(spark: SparkSession, path: str, schema: StructType) -> boo
     return True
 
 
-def publish_partitions(df: DataFrame, path: str, staging: str) -> None:
+def publish_partitions(df: DataFrame, path: str) -> None:
     """Replace exactly the partitions present in ``df`` (which carries ``PARTITION_COL``).
 
-    The rows are first written to a new folder under ``staging`` -- cutting the lineage back to
-    the table being rewritten -- and then moved in with dynamic partition
-    overwrite.  The staged write is rebalanced on the partition column, so
-    each partition gets few, well-sized files while adaptive execution still
-    splits a partition that holds a large share of the rows.  The staged copy is kept until publishing has succeeded.
+    ``df`` may read the table it rewrites: dynamic partition overwrite writes all rows
+    to a staging folder inside the table and moves whole partitions into place only
+    when every task has succeeded, so rows are written once and a failed job changes nothing.
     """
-    staged_path = fresh_folder(staging)
-    df.hint("rebalance", PARTITION_COL).write.mode("errorifexists").partitionBy(PARTITION_COL).parquet(staged_path)
-    staged = df.sparkSession.read.schema(df.schema).parquet(staged_path)
-    (
-        staged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(PARTITION_COL)
-        .parquet(path)
-    )
-
-
-def fresh_folder(parent: str) -> str:
-    """A new, uniquely named folder under ``parent`` for one staged write."""
-    return f"{parent.rstrip('/')}/{uuid.uuid4().hex}"
+    # Rebalancing gives each partition few, well-sized files and still splits one that holds most rows.
+    balanced = df.hint("rebalance", PARTITION_COL)
+    balanced.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION_COL).parquet(path)
 
 
 def month_partition(date_col: str = "date") -> Column:

@@ -59,9 +59,6 @@ class StreamTables:
     def keyed(self) -> str:
         return f"{self.root}/keyed"
 
-    def staging(self, batch_id: int, what: str) -> str:
-        return f"{self.root}/_staging/{what}/batch={batch_id}"
-
 
 def batch_latest(batch: DataFrame) -> DataFrame:
     """A batch's newest copy per (date, location), shaped as state rows."""
@@ -77,22 +74,19 @@ def batch_latest(batch: DataFrame) -> DataFrame:
     )
 
 
-def merge_latest(rows: DataFrame, tables: StreamTables, batch_id: int) -> DataFrame:
+def merge_latest(rows: DataFrame, tables: StreamTables) -> DataFrame:
     """Upsert state rows into the daily state with the version guard; returns touched months."""
     # Rows come from a top-1 per key, so their keys are unique by construction.
-    merge.upsert(
-        rows, tables.daily, version_col=STATE_VERSION, workspace=tables.staging(batch_id, "daily"), check_unique=False
-    )
-    return rows.select(store.month_partition().alias(store.PARTITION_COL)).distinct()
+    return merge.upsert(rows, tables.daily, version_col=STATE_VERSION, check_unique=False)
 
 
-def refresh_touched_months(spark: SparkSession, tables: StreamTables, touched: DataFrame, batch_id: int) -> None:
+def refresh_touched_months(spark: SparkSession, tables: StreamTables, touched: DataFrame) -> None:
     """Recompute the summary of touched months from the daily state and replace them in gold."""
     daily = spark.read.option("mergeSchema", "true").parquet(tables.daily).join(touched, store.PARTITION_COL, "left_semi")
     gold = summary.monthly_summary(daily).withColumn(
         store.PARTITION_COL, F.coalesce(F.col("year_month"), F.lit("none"))
     )
-    store.publish_partitions(gold, tables.gold, tables.staging(batch_id, "gold"))
+    store.publish_partitions(gold, tables.gold)
 
 
 def gate_batch(batch: DataFrame, known_locations: DataFrame, tables: StreamTables, batch_id: int) -> DataFrame:
@@ -113,7 +107,7 @@ def stream_latest(spark: SparkSession, landing_root: str, tables: StreamTables,
     """Keep the latest row per (date, location) current from the landing stream."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        merge_latest(batch_latest(batch), tables, batch_id)
+        merge_latest(batch_latest(batch), tables)
 
     run_available(landing_stream(spark, landing_root, max_files), process, tables.checkpoint)
 
@@ -126,8 +120,8 @@ def stream_monthly_summary(spark: SparkSession, landing_root: str, tables: Strea
     """Keep the monthly summary current: merge daily state, then recompute touched months."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        touched = merge_latest(batch_latest(batch), tables, batch_id)
-        refresh_touched_months(batch.sparkSession, tables, touched, batch_id)
+        touched = merge_latest(batch_latest(batch), tables)
+        refresh_touched_months(batch.sparkSession, tables, touched)
 
     run_available(landing_stream(spark, landing_root, max_files), process, tables.checkpoint)
 
@@ -164,8 +158,8 @@ def refresh_on_arrival(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         accepted = gate_batch(batch, known_locations, tables, batch_id)
-        touched = merge_latest(batch_latest(accepted), tables, batch_id)
-        refresh_touched_months(batch.sparkSession, tables, touched, batch_id)
+        touched = merge_latest(batch_latest(accepted), tables)
+        refresh_touched_months(batch.sparkSession, tables, touched)
 
     run_available(landing_stream(spark, landing_root, max_files), process, tables.checkpoint)
 

@@ -28,23 +28,23 @@ def files_of(path, part):
 
 def test_upsert_replaces_inserts_and_keeps(spark, tmp_path):
     path = str(tmp_path / "silver")
-    merge.upsert(frame(spark, [("2024-01-01", "a", 1.0, "1"), ("2024-01-02", "b", 2.0, "1")]), path, workspace=str(tmp_path / "w1"))
-    merge.upsert(frame(spark, [("2024-01-02", "b", None, "2"), ("2024-01-03", "c", 3.0, "2")]), path, workspace=str(tmp_path / "w2"))
+    merge.upsert(frame(spark, [("2024-01-01", "a", 1.0, "1"), ("2024-01-02", "b", 2.0, "1")]), path)
+    merge.upsert(frame(spark, [("2024-01-02", "b", None, "2"), ("2024-01-03", "c", 3.0, "2")]), path)
     expected = [
         (dt.date(2024, 1, 1), "a", 1.0, "1"),
         (dt.date(2024, 1, 2), "b", None, "2"),
         (dt.date(2024, 1, 3), "c", 3.0, "2"),
     ]
     assert table(spark, path) == expected
-    merge.upsert(frame(spark, [("2024-01-02", "b", None, "2"), ("2024-01-03", "c", 3.0, "2")]), path, workspace=str(tmp_path / "w3"))
+    merge.upsert(frame(spark, [("2024-01-02", "b", None, "2"), ("2024-01-03", "c", 3.0, "2")]), path)
     assert table(spark, path) == expected
 
 
 def test_untouched_partitions_keep_their_files(spark, tmp_path):
     path = str(tmp_path / "silver")
-    merge.upsert(frame(spark, [("2024-01-01", "a", 1.0, "1"), ("2024-02-01", "a", 2.0, "1")]), path, workspace=str(tmp_path / "w1"))
+    merge.upsert(frame(spark, [("2024-01-01", "a", 1.0, "1"), ("2024-02-01", "a", 2.0, "1")]), path)
     before = files_of(path, "2024-01")
-    merge.upsert(frame(spark, [("2024-02-01", "a", 5.0, "2")]), path, workspace=str(tmp_path / "w2"))
+    merge.upsert(frame(spark, [("2024-02-01", "a", 5.0, "2")]), path)
     assert files_of(path, "2024-01") == before
     assert (dt.date(2024, 2, 1), "a", 5.0, "2") in table(spark, path)
 
@@ -52,17 +52,17 @@ def test_untouched_partitions_keep_their_files(spark, tmp_path):
 def test_duplicate_source_keys_are_rejected(spark, tmp_path):
     src = frame(spark, [("2024-01-01", "a", 1.0, "1"), ("2024-01-01", "a", 2.0, "2")])
     with pytest.raises(merge.DuplicateSourceKeys):
-        merge.upsert(src, str(tmp_path / "silver"), workspace=str(tmp_path / "w"))
+        merge.upsert(src, str(tmp_path / "silver"))
 
 
 def test_version_guard_keeps_newer_rows(spark, tmp_path):
     path = str(tmp_path / "silver")
-    merge.upsert(frame(spark, [("2024-01-01", "a", 1.0, "5")]), path, workspace=str(tmp_path / "w1"))
-    merge.upsert(frame(spark, [("2024-01-01", "a", 9.0, "4")]), path, version_col="ingestion_load_id", workspace=str(tmp_path / "w2"))
+    merge.upsert(frame(spark, [("2024-01-01", "a", 1.0, "5")]), path)
+    merge.upsert(frame(spark, [("2024-01-01", "a", 9.0, "4")]), path, version_col="ingestion_load_id")
     assert table(spark, path) == [(dt.date(2024, 1, 1), "a", 1.0, "5")]
-    merge.upsert(frame(spark, [("2024-01-01", "a", 7.0, "5")]), path, version_col="ingestion_load_id", workspace=str(tmp_path / "w3"))
+    merge.upsert(frame(spark, [("2024-01-01", "a", 7.0, "5")]), path, version_col="ingestion_load_id")
     assert table(spark, path) == [(dt.date(2024, 1, 1), "a", 7.0, "5")]
-    merge.upsert(frame(spark, [("2024-01-01", "a", 8.0, "4")]), path, workspace=str(tmp_path / "w4"))
+    merge.upsert(frame(spark, [("2024-01-01", "a", 8.0, "4")]), path)
     assert table(spark, path) == [(dt.date(2024, 1, 1), "a", 8.0, "4")]
 
 
@@ -89,7 +89,7 @@ def test_upsert_plan_prunes_untouched_partitions(spark, tmp_path):
 def test_upsert_with_day_bucket_partitions(spark, tmp_path):
     path = str(tmp_path / "silver")
     part = store.day_bucket_partition(4)
-    merge.upsert(frame(spark, [("2024-01-01", "a", 1.0, "1"), ("2024-01-02", "b", 2.0, "1")]), path, partition=part, workspace=str(tmp_path / "w1"))
-    merge.upsert(frame(spark, [("2024-01-02", "b", 3.0, "2")]), path, partition=part, workspace=str(tmp_path / "w2"))
+    merge.upsert(frame(spark, [("2024-01-01", "a", 1.0, "1"), ("2024-01-02", "b", 2.0, "1")]), path, partition=part)
+    merge.upsert(frame(spark, [("2024-01-02", "b", 3.0, "2")]), path, partition=part)
     assert table(spark, path) == [(dt.date(2024, 1, 1), "a", 1.0, "1"), (dt.date(2024, 1, 2), "b", 3.0, "2")]
     assert len([p for p in os.listdir(path) if p.startswith(store.PARTITION_COL)]) == 2
