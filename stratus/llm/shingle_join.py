@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratus.llm.textbytes import (
@@ -81,6 +81,34 @@ def _sets(texts: pa.Array) -> Iterator[np.ndarray]:
         yield from np.split(found, first[1:-1])
 
 
+def _rare_first(sets: DataFrame, texts: DataFrame, store: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """Pairs (a, b) of sets in different groups that may overlap enough, by their rarest shingles.
+
+    Put in order of frequency, two similar sets share a shingle among the first quarter of
+    each, and what follows the first such shingle is long enough in both for the overlap
+    that they need.  Passages that many documents share come last, so they pair nothing.
+    """
+
+    def listed(block: Block) -> dict[str, pa.Array]:
+        found, first = _shingles(block)
+        return {"shingles": list_array(pa.array(found.view(np.int64)), np.diff(first))}
+
+    chosen = texts.join(sets.select(F.col("a").alias("key")), "key", "left_semi")
+    single = add_columns(chosen, "shingles array<long>", "text", listed).select(F.col("key").alias("a"), F.explode("shingles").alias("shingle"))
+    entries = store(single, "apart-shingles")
+    counted = entries.join(entries.groupBy("shingle").agg(F.count(F.lit(1)).alias("uses")), "shingle")
+    placed = counted.withColumn("at", F.row_number().over(Window.partitionBy("a").orderBy("uses", "shingle"))).join(sets, "a")
+    index = placed.where(f"uses > 1 AND at <= n - ceil({SIMILAR_PERCENT} * n / 100) + 1").select("shingle", "a", "n", "group", "at")
+    index = store(index, "apart-index")
+    right = index.toDF("shingle", "b", "m", "other", "place")
+    rest = F.least(F.col("n") - F.col("at"), F.col("m") - F.col("place")) + 1
+    return index.join(right, "shingle").where(
+        (F.col("a") > F.col("b")) & (F.col("group") != F.col("other"))
+        & (100 * F.least("n", "m") >= SIMILAR_PERCENT * F.greatest("n", "m"))
+        & ((100 + SIMILAR_PERCENT) * rest >= SIMILAR_PERCENT * (F.col("n") + F.col("m")))
+    ).select("a", "b")
+
+
 def components(links: DataFrame) -> DataFrame:
     """(node, component) for every node of (a, b) links; a component is named by its smallest node.
 
@@ -108,9 +136,9 @@ def link_documents(documents: DataFrame, key: str = "doc_id", text: str = "text"
     A document's set holds its distinct runs of five lower-cased words; a shorter text
     is one shingle.  Two documents link when their sets overlap by 75 % or more of
     their union.  Equal sets are compared once.  The others meet in index lists; within
-    a list each set is first compared with the list's first set, and only sets that are
-    still in different components are compared with one another, so a group of
-    near copies costs about one comparison each.
+    a list each set is compared with the list's first set, so a group of near copies costs
+    about one comparison each.  Sets whose lists hold several components after that are
+    indexed once more, by their rarest shingles and the places of these.
 
     Null and empty texts have no shingles and link with nothing.  Rows without a key
     have no component.  Rows with equal keys share one.  Existing columns of
@@ -142,14 +170,10 @@ def link_documents(documents: DataFrame, key: str = "doc_id", text: str = "text"
         if step == 1:  # every set against the first of each of its lists
             heads = found.select(F.col("node").alias("b"), F.col("component").alias("other"))
             open_pairs = placed.join(heads, "b", "left").where("a != b AND group != coalesce(other, b)").select("a", "b")
-        else:  # sets of a list that are still apart, by size
+        else:  # sets whose lists hold several components still
             mixed = placed.groupBy("list").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high").select("list")
-            left = placed.join(mixed, "list").select("list", "a", "n", "group")
-            right = left.toDF("list", "b", "m", "other")
-            open_pairs = left.join(right, "list").where(
-                (F.col("a") > F.col("b")) & (F.col("group") != F.col("other"))
-                & (100 * F.least("n", "m") >= SIMILAR_PERCENT * F.greatest("n", "m"))
-            ).select("a", "b")
+            apart = store(placed.join(mixed, "list", "left_semi").select("a", "n", "group").distinct(), "apart")
+            open_pairs = _rare_first(apart, texts, store)
         pairs = store(open_pairs.distinct().join(tried, ["a", "b"], "left_anti"), f"pairs-{step}")
         tried = tried.union(pairs)
         links = links.union(store(_similar(pairs, texts), f"links-{step}"))
