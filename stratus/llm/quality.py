@@ -22,6 +22,11 @@ MIN_COMPARED_WORDS = 50
 #: Jensen-Shannon distances (0 equal, 1 disjoint) beyond which a document is rejected.
 MAX_CHARACTER_DISTANCE = 0.3
 MAX_WORD_DISTANCE = 0.5
+#: The same for common words, as shares of the distance that a text without any of them has:
+#: the limit for a very long text, and the most that a short one may reach.
+LONG_TEXT_WORD_SHARE, SHORT_TEXT_WORD_SHARE = 0.55, 0.9
+#: Common words to expect in a text before their absence says something.
+MIN_EXPECTED_COMMON = 8
 
 #: A common word makes up this share of its language's words, so there are 200 at most.
 COMMON_SHARE = 1 / 200
@@ -155,9 +160,24 @@ def distance(one: np.ndarray, other: np.ndarray) -> np.ndarray:
     return np.sqrt(np.clip((against(one) + against(other)) / 2, 0, 1))
 
 
+def word_limit(shares: np.ndarray, n_words: int) -> float:
+    """The word distance beyond which a text of so many words is not in the language.
+
+    Common words are a part of a language only, so the scale is the distance of a
+    text that has none of them.  A short text strays further by chance: by about
+    1 / (8 n ln 2) in divergence for each common word.
+    """
+    if n_words * (1 - shares[-1]) < MIN_EXPECTED_COMMON:
+        return MAX_WORD_DISTANCE
+    without = np.zeros(len(shares))
+    without[-1] = 1
+    scale, chance = distance(without, shares), (len(shares) - 1) / (8 * np.log(2) * n_words)
+    return min(MAX_WORD_DISTANCE, SHORT_TEXT_WORD_SHARE * scale, np.sqrt((LONG_TEXT_WORD_SHARE * scale) ** 2 + chance))
+
+
 def _distances(references: dict[str | None, Reference], block: Block, languages: pa.Array) -> dict[str, np.ndarray]:
     hashes, first = _hashed_words(block)
-    characters, common = np.zeros(len(block)), np.zeros(len(block))
+    characters, common, limits = np.zeros(len(block)), np.zeros(len(block)), np.ones(len(block))
     for i, name in enumerate(languages.to_pylist()):
         known, own = references.get(name) or references.get(None), hashes[first[i] : first[i + 1]]
         if known is None or not len(own):
@@ -167,7 +187,8 @@ def _distances(references: dict[str | None, Reference], block: Block, languages:
         at = np.searchsorted(known.words, own)
         at[(at == len(known.words)) | (known.words[np.minimum(at, len(known.words) - 1)] != own if len(known.words) else True)] = len(known.words)
         common[i] = distance(np.bincount(at, minlength=len(known.words) + 1) / len(own), known.shares)
-    return {"character_distance": characters, "word_distance": common}
+        limits[i] = word_limit(known.shares, len(own))
+    return {"character_distance": characters, "word_distance": common, "_word_limit": limits}
 
 
 def judge(documents: DataFrame, text: str = "text", language: str = "lang") -> DataFrame:
@@ -176,8 +197,8 @@ def judge(documents: DataFrame, text: str = "text", language: str = "lang") -> D
     ``base_failed`` is true for a text of fewer than 50 words, or with over half of its
     words in repeated windows of three.  A longer text is also rejected when its
     characters by class or its common words are too far from those of all
-    documents in its language.  The limits are wide: they catch tables, codes and
-    texts in another language, not unusual prose.
+    documents in its language.  The limits are wide: they catch tables, codes,
+    gibberish and texts in another language, not unusual prose.
 
     Null and empty texts have no words and fail.  Documents without a language are
     compared with all small languages together.  Copies count each time they occur.
@@ -185,15 +206,15 @@ def judge(documents: DataFrame, text: str = "text", language: str = "lang") -> D
     """
     references = documents.sparkSession.sparkContext.broadcast(language_references(documents, text, language))
     counts = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
-    fields = f"{counts}, character_distance double, word_distance double"
+    fields = f"{counts}, character_distance double, word_distance double, _word_limit double"
     judged = add_columns(
         documents, fields, text, lambda block, languages: _statistics(block) | _distances(references.value, block, languages), language
     )
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
-    near = (F.col("character_distance") <= MAX_CHARACTER_DISTANCE) & (F.col("word_distance") <= MAX_WORD_DISTANCE)
+    near = (F.col("character_distance") <= MAX_CHARACTER_DISTANCE) & (F.col("word_distance") <= F.col("_word_limit"))
     return judged.withColumn("base_failed", failed).withColumn(
         "kept", ~F.col("base_failed") & (near | (F.col("n_words") < MIN_COMPARED_WORDS))
-    )
+    ).drop("_word_limit")
 
 
 def quality_report(documents: DataFrame) -> DataFrame:

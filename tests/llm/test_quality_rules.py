@@ -49,6 +49,22 @@ def test_rejects_symbols_and_foreign_text_but_keeps_prose(spark, corpus):
     assert [r.kept for r in rows] == [True] * 60 + [False, False]
 
 
+def language(name, count, words=150):
+    """Made-up documents: 15 common words make up a fifth of the text, 4,000 rare ones the rest."""
+    draw = np.random.default_rng(sum(map(ord, name)))
+    vocabulary = [f"{name}{i}" for i in range(4015)]
+    chances = np.array([0.2 / 15] * 15 + [0.8 / 4000] * 4000)
+    return [" ".join(draw.choice(vocabulary, words, p=chances)) for _ in range(count)]
+
+
+def test_rejects_ordinary_documents_under_a_wrong_label(spark, corpus):
+    one, other = language("ba", 105), language("ko", 105)
+    labelled = corpus(*one[:100], *other[100:], lang="one").unionByName(corpus(*other[:100], *one[100:], lang="other"))
+    kept = {r.text for r in judge(labelled).where("kept").collect()}
+    assert kept.isdisjoint(one[100:] + other[100:])
+    assert len(kept) >= 198
+
+
 def test_distance_bounds():
     one, other = np.array([0.5, 0.5, 0.0]), np.array([0.0, 0.0, 1.0])
     assert distance(one, one) == 0 and distance(one, other) == pytest.approx(1)
