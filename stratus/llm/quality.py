@@ -6,14 +6,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratus.llm.textbytes import (
     LOWER, SPACED_WORD, Block, add_columns, find_words, list_array, per_text, prefix_hashes, span_hashes,
     whole_windows, window_hashes,
 )
-from stratus.session import ensure_checkpoint_dir
+from stratus.session import ensure_checkpoint_dir, new_workspace
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -30,8 +30,8 @@ MIN_EXPECTED_COMMON = 8
 
 #: A common word makes up this share of its language's words, so there are 200 at most.
 COMMON_SHARE = 1 / 200
-#: A language with a smaller share of all words is compared with all smaller ones together.
-LANGUAGE_SHARE = 1 / 1000
+#: With fewer words a language says too little about what its texts are made of.
+MIN_REFERENCE_WORDS = 5_000
 
 _CLASSES = 9
 #: Lower case, upper case, digits, white space, sentence marks, other ASCII marks,
@@ -112,14 +112,20 @@ def _counts(block: Block, languages: pa.Array) -> dict[str, pa.Array]:
     return {"counts": list_array(pairs, sizes)}
 
 
-def language_references(documents: DataFrame, text: str = "text", language: str = "lang") -> dict[str | None, Reference]:
-    """Character classes and common words of each language, counted over all documents.
+def _label(language: str) -> Column:
+    """The language of a text; null for a blank one."""
+    return F.nullif(F.trim(F.col(language).cast("string")), F.lit(""))
 
-    At most 1,000 languages have a reference of their own; the smaller ones and
-    texts without a language share the one under None.
+
+def language_references(documents: DataFrame, text: str = "text", language: str = "lang") -> DataFrame:
+    """One row per language: ``total`` words, and ``counts`` of characters by class and of common words.
+
+    Languages with too few words to judge by have no row, nor have texts without a language.
     """
-    ensure_checkpoint_dir(documents.sparkSession)
-    narrow = documents.select(F.col(language).cast("string").alias("lang"), F.col(text).alias("text"))
+    spark = documents.sparkSession
+    ensure_checkpoint_dir(spark)
+    folder = new_workspace(spark, "languages")
+    narrow = documents.select(_label(language).alias("lang"), F.col(text).alias("text")).where("lang IS NOT NULL")
     counted = (
         add_columns(narrow, "counts array<struct<key:long,count:long>>", "text", _counts, "lang")
         .select("lang", F.explode("counts").alias("one"))
@@ -129,24 +135,20 @@ def language_references(documents: DataFrame, text: str = "text", language: str
     )
     is_word = ~F.col("key").between(0, 7)
     totals = counted.where(is_word).groupBy("lang").agg(F.sum("count").alias("total"))
-    everything = totals.agg(F.sum("total")).first()[0] or 0
-    large = {row["lang"]: row["total"] for row in totals.where(F.col("total") >= LANGUAGE_SHARE * everything).collect() if row["lang"] is not None}
-    own = F.when(F.col("lang").isin(list(large)), F.col("lang"))
-    rest = everything - sum(large.values())
-    size = F.coalesce(F.element_at(F.create_map(*[F.lit(x) for pair in large.items() for x in pair]), own), F.lit(rest)) if large else F.lit(rest)
-    pooled = counted.groupBy(own.alias("lang"), size.alias("size"), "key").agg(F.sum("count").alias("count"))
-    rows = pooled.where(~is_word | (F.col("count") >= COMMON_SHARE * F.col("size"))).orderBy("key").collect()
-    found = {}
-    for name in {row["lang"] for row in rows}:
-        classes, words, shares = np.zeros(8), [], []
-        for row in rows:
-            if row["lang"] == name and 0 <= row["key"] < 8:
-                classes[row["key"]] = row["count"]
-            elif row["lang"] == name:
-                words.append(row["key"])
-                shares.append(row["count"] / row["size"])
-        found[name] = Reference(classes / max(1, classes.sum()), np.array(words, np.int64), np.array([*shares, 1 - sum(shares)]))
-    return found
+    # Read back from files, a small table is known to be small, and a join with it moves no other rows.
+    totals.where(F.col("total") >= MIN_REFERENCE_WORDS).write.parquet(f"{folder}/totals")
+    common = counted.join(spark.read.parquet(f"{folder}/totals"), "lang").where(~is_word | (F.col("count") >= COMMON_SHARE * F.col("total")))
+    pairs = F.array_sort(F.collect_list(F.struct("key", "count")))
+    common.groupBy("lang", "total").agg(pairs.alias("counts")).write.parquet(f"{folder}/references")
+    return spark.read.parquet(f"{folder}/references")
+
+
+def _reference(total: int, counts: list[dict[str, int]]) -> Reference:
+    keys, times = (np.array([pair[name] for pair in counts], np.int64) for name in ("key", "count"))
+    word = (keys < 0) | (keys > 7)
+    classes, shares = np.zeros(8), times[word] / total
+    classes[keys[~word]] = times[~word]
+    return Reference(classes / max(1, classes.sum()), keys[word], np.append(shares, 1 - shares.sum()))
 
 
 def distance(one: np.ndarray, other: np.ndarray) -> np.ndarray:
@@ -175,13 +177,17 @@ def word_limit(shares: np.ndarray, n_words: int) -> float:
     return min(MAX_WORD_DISTANCE, SHORT_TEXT_WORD_SHARE * scale, np.sqrt((LONG_TEXT_WORD_SHARE * scale) ** 2 + chance))
 
 
-def _distances(references: dict[str | None, Reference], block: Block, languages: pa.Array) -> dict[str, np.ndarray]:
+def _distances(block: Block, languages: pa.Array, totals: pa.Array, counts: pa.Array) -> dict[str, np.ndarray]:
     hashes, first = _hashed_words(block)
     characters, common, limits = np.zeros(len(block)), np.zeros(len(block)), np.ones(len(block))
+    references: dict[str, Reference] = {}
     for i, name in enumerate(languages.to_pylist()):
-        known, own = references.get(name) or references.get(None), hashes[first[i] : first[i + 1]]
-        if known is None or not len(own):
+        own = hashes[first[i] : first[i + 1]]
+        if name is None or not len(own):
             continue
+        if name not in references:
+            references[name] = _reference(totals[i].as_py(), counts[i].as_py())
+        known = references[name]
         classes = np.bincount(_CLASS[block.data[block.offsets[i] : block.offsets[i + 1]]], minlength=_CLASSES)[:8]
         characters[i] = distance(classes / classes.sum(), known.classes)
         at = np.searchsorted(known.words, own)
@@ -200,21 +206,22 @@ def judge(documents: DataFrame, text: str = "text", language: str = "lang") -> D
     documents in its language.  The limits are wide: they catch tables, codes,
     gibberish and texts in another language, not unusual prose.
 
-    Null and empty texts have no words and fail.  Documents without a language are
-    compared with all small languages together.  Copies count each time they occur.
-    Columns of the new names are replaced.
+    Null and empty texts have no words and fail.  Documents without a language, or in one of
+    fewer than 5,000 words in all, have distances of 0: only the other rules judge them.
+    Copies count each time they occur.  Columns of the new names are replaced.
     """
-    references = documents.sparkSession.sparkContext.broadcast(language_references(documents, text, language))
+    references = language_references(documents, text, language).toDF("_language", "_total", "_counts")
+    labelled = documents.join(references, _label(language) == F.col("_language"), "left")
     counts = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
     fields = f"{counts}, character_distance double, word_distance double, _word_limit double"
     judged = add_columns(
-        documents, fields, text, lambda block, languages: _statistics(block) | _distances(references.value, block, languages), language
+        labelled, fields, text, lambda block, *reference: _statistics(block) | _distances(block, *reference), "_language", "_total", "_counts"
     )
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     near = (F.col("character_distance") <= MAX_CHARACTER_DISTANCE) & (F.col("word_distance") <= F.col("_word_limit"))
     return judged.withColumn("base_failed", failed).withColumn(
         "kept", ~F.col("base_failed") & (near | (F.col("n_words") < MIN_COMPARED_WORDS))
-    ).drop("_word_limit")
+    ).drop("_word_limit", "_language", "_total", "_counts")
 
 
 def quality_report(documents: DataFrame) -> DataFrame:

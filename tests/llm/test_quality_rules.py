@@ -65,6 +65,15 @@ def test_rejects_ordinary_documents_under_a_wrong_label(spark, corpus):
     assert len(kept) >= 198
 
 
+def test_keeps_small_languages_and_unlabelled_texts_of_any_script(spark, corpus):
+    large = " ".join(np.random.default_rng(3).choice(language("en", 1, 5_000)[0].split(), 900_000))
+    latin, greek = language("lo", 6), language("λό", 6)
+    documents = corpus(large).unionByName(corpus(*latin[:2], lang="la")).unionByName(corpus(*greek[:2], lang="el"))
+    documents = documents.unionByName(corpus(*latin[2:4], *greek[2:4], lang=None)).unionByName(corpus(*latin[4:], *greek[4:], lang=" "))
+    kept = {r.text for r in judge(documents).where("kept").collect()}
+    assert kept >= {*latin, *greek}
+
+
 def test_distance_bounds():
     one, other = np.array([0.5, 0.5, 0.0]), np.array([0.0, 0.0, 1.0])
     assert distance(one, one) == 0 and distance(one, other) == pytest.approx(1)
