@@ -13,13 +13,16 @@ from pyspark.sql import functions as F
 from stratus.llm.textbytes import LOWER, SPACED_WORD, Block, add_columns, blocks, find_words, list_array, prefix_hashes, span_hashes
 from stratus.session import ensure_checkpoint_dir
 
-#: A token with this share of all is predicted on its own, so there are 500 at most; the rest share one unit.
-UNIT_SHARE = 1 / 500
+#: A token with this share of all has vectors of its own, so there are 100,000 at most; the rest share one unit.
+UNIT_SHARE = 1e-5
+#: Tokens seen less often teach their vectors nothing.
+UNIT_COUNT = 5
 #: Tokens with this share are broadcast with their counts (16 MB at most); counts of rarer ones are joined.
 BROADCAST_SHARE = 1e-6
 
 _END = 0
-_SIZE, _NOISE, _WEIGHT, _BATCH, _EPOCHS, _RATE = 16, 64, 10, 1024, 3, 0.15
+_SIZE, _NOISE, _WEIGHT, _BATCH, _RATE = 16, 64, 10, 1024, 0.15
+_VALUES = 3 * _SIZE + 1
 
 
 class Vocabulary(NamedTuple):
@@ -53,7 +56,7 @@ def count_vocabulary(counted: DataFrame) -> Vocabulary:
     total, distinct = counted.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count(F.lit(1))).first()
     frequent = counted.where((F.col("count") >= BROADCAST_SHARE * total) | (F.col("token") == _END)).orderBy("token").toArrow()
     hashes, counts = frequent["token"].to_numpy(), frequent["count"].to_numpy()
-    own = (counts >= UNIT_SHARE * total) | (hashes == _END)
+    own = (counts >= max(UNIT_COUNT, UNIT_SHARE * total)) | (hashes == _END)
     units = np.where(own, np.cumsum(own) - 1, own.sum()).astype(np.int32)
     rest = total - int(counts[own].sum())
     shares = np.append(counts[own], rest + 1) / (total + 1)
@@ -80,87 +83,124 @@ def _contexts(units: np.ndarray, first: np.ndarray, size: int) -> np.ndarray:
 
 
 class Model:
-    """The prediction is a sum of scaled vectors of the units before; its product with a unit's vector scores the unit."""
+    """The prediction is a sum of vectors of the units before; its product with a unit's vector scores the unit.
+
+    Units of similar frequency form groups, about as many as each has members.  A
+    unit's probability is that of its group times its own among the members, so
+    it is normalised without a look at all units.  ``values`` has a row for each
+    unit, one for the place before a text begins, and one for each group.
+    """
 
     def __init__(self, shares: np.ndarray, values: np.ndarray | None = None) -> None:
         size = len(shares)
-        shapes = [(size + 1, _SIZE), (size + 1, _SIZE), (size, _SIZE), (size,)]
+        width = int(np.ceil(np.sqrt(size)))
+        self.members = np.split(np.argsort(-shares, kind="stable"), np.arange(width, size, width))
+        self.group = np.empty(size, np.int64)
+        for number, units in enumerate(self.members):
+            self.group[units] = number
+        self.shares = shares / shares.sum()
+        self.group_shares = np.bincount(self.group, self.shares)
         if values is None:
-            draw = np.random.default_rng(1)
-            values = np.concatenate([draw.normal(0, 0.1, int(np.prod(shape))) for shape in shapes[:3]] + [np.log(shares)])
-        self.values, self.shares, at, parts = values, shares, 0, []
-        for shape in shapes:
-            parts.append(values[at : at + int(np.prod(shape))].reshape(shape))
-            at += int(np.prod(shape))
-        self.one, self.two, self.out, self.bias = parts
+            values = np.random.default_rng(1).normal(0, 0.1, (size + 1 + len(self.members), _VALUES))
+            values[:, -1] = np.log(np.concatenate([self.shares, [1], self.group_shares]))
+        self.values, self.steps = values, None
 
     def train(self, contexts: np.ndarray, targets: np.ndarray, counts: np.ndarray) -> None:
-        """Noise-contrastive estimation: tell the unit that followed from units drawn by their share."""
-        draw, size = np.random.default_rng(2), len(self.shares)
-        steps = {id(part): np.full(part.shape, 1e-2) for part in (self.one, self.two, self.out, self.bias)}
-
-        def move(part: np.ndarray, rows: np.ndarray, slope: np.ndarray) -> None:
-            total = np.zeros_like(part)
-            np.add.at(total, rows, slope)
-            steps[id(part)] += total**2
-            part += _RATE * total / np.sqrt(steps[id(part)])
-
-        chance, noise_log = counts / counts.sum(), np.log(_WEIGHT * self.shares)
-        for _ in range(_EPOCHS * -(-len(counts) // _BATCH)):
-            rows = draw.choice(len(counts), _BATCH, p=chance)
-            one, two, target = *np.divmod(contexts[rows], size + 1), targets[rows]
-            noise = draw.choice(size, _NOISE, p=self.shares / self.shares.sum())
-            guess = self.one[one] + self.two[two]
-            right = 1 / (1 + np.exp((guess * self.out[target]).sum(1) + self.bias[target] - noise_log[target]))
-            wrong = -_WEIGHT / _NOISE / (1 + np.exp(-(guess @ self.out[noise].T + self.bias[noise] - noise_log[noise])))
-            slope = (right[:, None] * self.out[target] + wrong @ self.out[noise]) / _BATCH
-            move(self.out, np.concatenate([target, noise]), np.concatenate([right[:, None] * guess, wrong.T @ guess]) / _BATCH)
-            move(self.bias, np.concatenate([target, noise]), np.concatenate([right, wrong.sum(0)]) / _BATCH)
-            move(self.one, one, slope)
-            move(self.two, two, slope)
-
-    def log_shares(self, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """Natural log probability of each target after its context, normalised over all units."""
-        distinct, where = np.unique(contexts, return_inverse=True)
-        order = np.argsort(where, kind="stable")
-        found, edges = np.empty(len(targets)), np.searchsorted(where[order], np.arange(0, len(distinct) + 1024, 1024))
-        for k, (a, b) in enumerate(zip(edges[:-1], edges[1:], strict=True)):
-            one, two = np.divmod(distinct[k * 1024 : (k + 1) * 1024], len(self.shares) + 1)
-            scores = (self.one[one] + self.two[two]) @ self.out.T + self.bias
+        """Noise-contrastive estimation: tell the unit that followed, and its group, from ones drawn by their share.
+
+        Each example is used as often as it is counted, so the steps grow with the text.
+        """
+        size, draw = len(self.shares), np.random.default_rng(2)
+        if self.steps is None:
+            self.steps = np.ones_like(self.values)
+        one, two, out = slice(0, _SIZE), slice(_SIZE, 2 * _SIZE), slice(2 * _SIZE, _VALUES)
+
+        def move(columns: slice, rows: np.ndarray, slope: np.ndarray) -> None:
+            order = np.argsort(rows, kind="stable")
+            rows = rows[order]
+            first = np.flatnonzero(np.append(True, rows[1:] != rows[:-1]))
+            rows, total = rows[first], np.add.reduceat(slope[order], first)
+            self.steps[rows, columns] += total**2
+            self.values[rows, columns] += _RATE * total / np.sqrt(self.steps[rows, columns])
+
+        def contrast(guess: np.ndarray, target: np.ndarray, shares: np.ndarray, sums: np.ndarray, start: int) -> np.ndarray:
+            noise = np.minimum(np.searchsorted(sums, draw.random(_NOISE), "right"), len(shares) - 1)
+            real, drawn = self.values[start + target, out], self.values[start + noise, out]
+            right = 1 / (1 + np.exp((guess * real).sum(1) - np.log(_WEIGHT * shares[target])))
+            wrong = -_WEIGHT / _NOISE / (1 + np.exp(np.log(_WEIGHT * shares[noise]) - guess @ drawn.T))
+            move(out, start + np.concatenate([target, noise]), np.concatenate([right[:, None] * guess, wrong.T @ guess]))
+            return right[:, None] * real[:, :-1] + wrong @ drawn[:, :-1]
+
+        unit_sums, group_sums = np.cumsum(self.shares), np.cumsum(self.group_shares)
+        examples = np.repeat(np.arange(len(counts)), counts.astype(np.int64))
+        draw.shuffle(examples)
+        for at in range(0, len(examples), _BATCH):
+            rows = examples[at : at + _BATCH]
+            before, target = np.divmod(contexts[rows], size + 1), targets[rows]
+            guess = np.ones((len(rows), _SIZE + 1))
+            guess[:, :-1] = self._guess(contexts[rows])
+            slope = contrast(guess, target, self.shares, unit_sums, 0)
+            slope += contrast(guess, self.group[target], self.group_shares, group_sums, size + 1)
+            move(one, before[0], slope)
+            move(two, before[1], slope)
+
+    def _guess(self, contexts: np.ndarray) -> np.ndarray:
+        one, two = np.divmod(contexts, len(self.shares) + 1)
+        return self.values[one, :_SIZE] + self.values[two, _SIZE : 2 * _SIZE]
+
+    def _log_softmax(self, guess: np.ndarray, rows: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+        """Log probability of the chosen one of some rows, for each guess."""
+        found = np.empty(len(guess))
+        for at in range(0, len(guess), 4096):
+            scores = guess[at : at + 4096] @ self.values[rows, 2 * _SIZE : -1].T + self.values[rows, -1]
             scores -= scores.max(1, keepdims=True)
-            scores -= np.log(np.exp(scores).sum(1, keepdims=True))
-            found[order[a:b]] = scores[where[order[a:b]] - k * 1024, targets[order[a:b]]]
+            found[at : at + 4096] = scores[np.arange(len(scores)), chosen[at : at + 4096]] - np.log(np.exp(scores).sum(1))
         return found
 
+    def log_shares(self, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        """Natural log probability of each target after its context; those of all units sum to one."""
+        size = len(self.shares)
+        pairs, where = np.unique(contexts * size + targets, return_inverse=True)
+        contexts, targets = np.divmod(pairs, size)
+        guess, group = self._guess(contexts), self.group[targets]
+        found = self._log_softmax(guess, size + 1 + np.arange(len(self.members)), group)
+        order = np.argsort(group, kind="stable")
+        edges, place = np.searchsorted(group[order], np.arange(len(self.members) + 1)), np.empty(size, np.int64)
+        for number, units in enumerate(self.members):
+            place[units] = np.arange(len(units))
+            own = order[edges[number] : edges[number + 1]]
+            found[own] += self._log_softmax(guess[own], units, place[targets[own]])
+        return found[where]
+
 
 def train_model(texts: DataFrame, vocabulary: Vocabulary) -> Model:
-    """Train a model on each partition's texts and average them by their tokens.
+    """Train a model on all tokens of each partition, and average each unit's values by its tokens there.
 
-    Averages are sums by parameter in Spark, so the driver gets one model's
-    numbers however many partitions there are.
+    Averages are sums by row in Spark, so the driver gets one model's numbers
+    however many partitions there are.
     """
     shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
+    names = [f"v{i}" for i in range(_VALUES)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, size = shared.value, len(shared.value.shares)
-        seen, times = np.empty(0, np.int64), np.empty(0, np.int64)
+        model, seen, begun = Model(known.shares), np.zeros(size), 0
         for block in (block for batch in batches for block in blocks(batch.column(0))):
             tokens, first = _tokens(block)
-            units = _look_up(known, tokens)[1]
-            found, counts = np.unique(_contexts(units, first, size) * size + units, return_counts=True)
-            seen, where = np.unique(np.concatenate([seen, found]), return_inverse=True)
-            times = np.bincount(where, np.concatenate([times, counts]), len(seen))
-        if len(seen):
-            model = Model(known.shares)
-            model.train(*np.divmod(seen, size), times)
-            weight = times.sum()
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(len(model.values))), pa.array(model.values * weight), pa.array(np.full(len(model.values), weight))], ["at", "value", "weight"]
-            )
-
-    summed = texts.mapInArrow(run, "at long, value double, weight double").groupBy("at").agg((F.sum("value") / F.sum("weight")).alias("value"))
-    values = summed.orderBy("at").toArrow()["value"].to_numpy()
-    return Model(vocabulary.shares, values.copy() if len(values) else None)
+            units = _look_up(known, tokens)[1].astype(np.int64)
+            model.train(_contexts(units, first, size), units, np.ones(len(units)))
+            seen += np.bincount(units, minlength=size)
+            begun += len(block)
+        weights = np.concatenate([seen, [begun], np.bincount(model.group, seen)])
+        rows = np.flatnonzero(weights)
+        sums = model.values[rows] * weights[rows, None]
+        yield pa.RecordBatch.from_arrays([pa.array(rows), pa.array(weights[rows]), *map(pa.array, sums.T.copy())], ["row", "weight", *names])
+
+    trained = texts.mapInArrow(run, ", ".join(["row long", "weight double", *(f"{name} double" for name in names)]))
+    means = trained.groupBy("row").agg(*[(F.sum(name) / F.sum("weight")).alias(name) for name in names]).toArrow()
+    model = Model(vocabulary.shares)
+    model.values[means["row"].to_numpy()] = np.column_stack([means[name].to_numpy() for name in names])
+    return model
 
 
 def _score(vocabulary: Vocabulary, model: Model, block: Block) -> dict[str, pa.Array | np.ndarray]:

@@ -40,6 +40,15 @@ def test_probabilities_sum_to_one():
     assert model.log_shares(np.array([0]), np.array([1]))[0] > math.log(0.3)
 
 
+def test_learns_which_of_many_rare_words_follow_each_other(spark, corpus):
+    # made-up text of 600 word pairs; each word is a thousandth of the text or less
+    draw = np.random.default_rng(4)
+    texts = [" ".join(f"a{i} b{i % 20}x{i}" for i in draw.integers(0, 600, 500)) for _ in range(200)]
+    one = score_texts(corpus("a7 b7x7 a8 b8x8", "b7x7 b8x8 a7 a8"), corpus(*texts).coalesce(1)).orderBy("doc_id").collect()
+    assert one[0].base_score == pytest.approx(one[1].base_score)
+    assert one[0].score > one[1].score + 1
+
+
 def test_odd_tables(spark, corpus):
     assert score_report(corpus()).count() == 0
     alone = score_texts(corpus("a b", "a b", ids=[None, None]), corpus()).collect()
