@@ -21,11 +21,12 @@ _STOP = np.zeros(256, bool)
 _STOP[list(b".!?")] = True
 
 
-def _sentences(block: Block, longest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """First byte, first word and text of each sentence, and the hashes of all words.
+def _sentences(block: Block, longest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """First byte, first word and text of each sentence, whether it is a piece, and the hashes of all words.
 
-    Sentences end after . ! ? before white space and at line breaks; one of over
-    ``longest`` words is cut into pieces of that length.  Each has a word at least.
+    Sentences end after . ! ? before white space and at line breaks.  One of over
+    ``longest`` words is cut into pieces before each word whose hash is the smallest
+    nearby, so a passage has the same pieces wherever it stands.  Each has a word at least.
     """
     lower = LOWER[block.data]
     words = find_words(Block(lower, block.offsets), PLAIN_WORD)
@@ -38,19 +39,31 @@ def _sentences(block: Block, longest: int) -> tuple[np.ndarray, np.ndarray, np.n
     fresh = np.ones(len(owner), bool)
     fresh[1:] = (owner[1:] != owner[:-1]) | (ends[words.start[1:]] != ends[words.start[:-1]])
     first = np.flatnonzero(fresh)
-    within = np.arange(len(owner)) - np.repeat(first, np.diff([*first, len(owner)]))
-    first = np.flatnonzero(within % longest == 0)
-    return words.start[first], first, owner[first], span_hashes(prefix_hashes(lower), words.start, words.end)
+    hashes = span_hashes(prefix_hashes(lower), words.start, words.end)
+    sizes = np.diff(np.append(first, len(owner)))
+    sentence, long = np.repeat(np.arange(len(first)), sizes), np.repeat(sizes > longest, sizes)
+    smallest = long.copy()
+    for step in range(1, max(1, longest // 5) + 1):
+        near = sentence[step:] == sentence[:-step]
+        smallest[step:] &= ~near | (hashes[step:] <= hashes[:-step])
+        smallest[:-step] &= ~near | (hashes[:-step] <= hashes[step:])
+    first = np.flatnonzero(fresh | smallest)
+    return words.start[first], first, owner[first], long[first], hashes
 
 
 def _runs(block: Block, least: int) -> dict[str, pa.Array | np.ndarray]:
-    _, first, owner, hashes = _sentences(block, least)
+    _, first, owner, piece, hashes = _sentences(block, least)
     edges = np.append(first, len(hashes))
     index = np.arange(len(first))
     stop = np.maximum(index + 2, np.searchsorted(edges, first + least))
     bounds = np.searchsorted(owner, np.arange(len(block) + 1))
     whole = stop <= bounds[1:][owner]
-    index, stop = index[whole], stop[whole]
+    # Pieces differ in length, so a run also ends with each: else the last ones of a passage stay uncovered.
+    last = np.flatnonzero(piece) + 1
+    begin = np.minimum(last - 2, np.searchsorted(edges, edges[last] - least, "right") - 1)
+    fits = begin >= bounds[owner[last - 1]]
+    both = np.concatenate([index[whole] * (len(first) + 1) + stop[whole], begin[fits] * (len(first) + 1) + last[fits]])
+    index, stop = np.divmod(np.unique(both), len(first) + 1)
     runs = pa.StructArray.from_arrays(
         [
             pa.array(span_hashes(running_hash(hashes), edges[index], edges[stop]).view(np.int64)),
@@ -63,7 +76,7 @@ def _runs(block: Block, least: int) -> dict[str, pa.Array | np.ndarray]:
 
 
 def _cut(block: Block, covered: pa.Array, least: int) -> dict[str, pa.Array | np.ndarray]:
-    starts, _, owner, _ = _sentences(block, least)
+    starts, _, owner, _, _ = _sentences(block, least)
     bounds, data = np.searchsorted(owner, np.arange(len(block) + 1)), block.data.tobytes()
     texts, removed = [], []
     for i, ranges in enumerate(covered.to_pylist()):
@@ -82,7 +95,7 @@ def drop_repeated_sentences(documents: DataFrame, least: int = RUN_WORDS, key: s
     """Remove sentences that lie in a run of sentences seen before.
 
     From each sentence on, a run takes two sentences or more until it has ``least``
-    words.  Runs are compared by their lower-cased words over all documents; the
+    words; longer sentences count as several.  Runs are compared by their lower-cased words over all documents; the
     first by ``key`` and place stays, and every sentence inside another one is taken
     out of ``text``.  Adds ``n_sentences`` and ``n_removed``, replacing such columns.
 

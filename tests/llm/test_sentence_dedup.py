@@ -35,6 +35,19 @@ def test_long_and_short_sentences(spark, corpus):
     assert [r.n_removed > 0 for r in rows] == [False, True, False, False, False]
 
 
+def test_finds_a_passage_at_any_place_of_a_long_sentence(spark, corpus):
+    words = lambda name, count: [f"{name}{i}" for i in range(count)]
+    passage = words("same", 120)
+    changed = [*passage[:60], "inserted", *passage[60:]]
+    documents = corpus(*(" ".join(text) for text in (
+        [*words("a", 33), *passage, *words("b", 30)], [*words("c", 46), *passage, *words("d", 41)], [*words("e", 5), *changed],
+    )))
+    first, moved, edited = (text.split() for text in texts(drop_repeated_sentences(documents)))
+    assert len(first) == 183
+    assert sum(word.startswith("same") for word in moved) < 40 and sum(word.startswith("same") for word in edited) < 80
+    assert {*words("c", 30), *words("d", 41)[20:]} <= {*moved}
+
+
 def test_odd_tables(spark, corpus):
     twice = corpus(prose(1), prose(1), prose(1), ids=[None, None, 7]).withColumn("Runs", F.lit(1)).withColumn("n_removed", F.lit("old"))
     rows = drop_repeated_sentences(twice).collect()
