@@ -6,10 +6,32 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stratus.llm import byte_pairs, chat, decontamination, language_model, quality, sentence_dedup, shingle_join, substring_dedup, web_archives
+from stratus.llm import (
+    byte_pairs,
+    centroids,
+    chat,
+    decontamination,
+    language_model,
+    quality,
+    sentence_dedup,
+    shingle_join,
+    source_divergence,
+    substring_dedup,
+    url_rules,
+    web_archives,
+)
 from stratus.llm import token_counts as counts
 from stratus.session import new_workspace
 
+# Which web addresses may be used: host, start of the path, verdict.
+ADDRESS_RULES = [
+    ("com", "/", "allow"),
+    ("example.com", "/en/", "block"),
+    ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"),
+    ("net", "/fr/", "block"),
+]
+
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
@@ -67,3 +89,19 @@ def repeated_bytes(spark: SparkSession, root: str) -> DataFrame:
 def text_scores(spark: SparkSession, root: str) -> DataFrame:
     """Log probability of each document under a model trained on the others."""
     return language_model.score_report(_table(spark, root, "documents"))
+
+
+def diverging_sources(spark: SparkSession, root: str) -> DataFrame:
+    """How far each source's words stray from the other sources of its language, and by which terms."""
+    return source_divergence.divergence(_table(spark, root, "documents"))
+
+
+def judged_addresses(spark: SparkSession, root: str) -> DataFrame:
+    """The rule that allows or blocks the address of each page."""
+    rules = spark.createDataFrame(ADDRESS_RULES, "host string, path string, verdict string")
+    return url_rules.judge_addresses(_table(spark, root, "pages").select("page_id", "url"), rules).drop("url")
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """The cluster of each embedding, with distances and the digest of its centroid."""
+    return centroids.cluster_report(_table(spark, root, "embeddings"))
