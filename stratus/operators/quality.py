@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,7 +53,15 @@ class InSetRule:
     members: DataFrame
 
 
-Rule = RowRule | UniqueRule | InSetRule
+@dataclass(frozen=True)
+class FailingRows:
+    """A test that is a query of its own: every row it returns is a failure."""
+
+    name: str
+    rows: DataFrame
+
+
+Rule = RowRule | UniqueRule | InSetRule | FailingRows
 
 
 class QualityGateError(ValueError):
@@ -60,7 +69,7 @@ class QualityGateError(ValueError):
 
     def __init__(self, suite: str, report: list) -> None:
         failed = [r["rule"] for r in report if not r["success"]]
-        super().__init__(f"data quality validation failed for suite '{suite}': {failed}")
+        super().__init__(f"{suite or 'gate'}: {len(failed)} of {len(report)} rules broken ({', '.join(failed)})")
         self.suite = suite
         self.report = report
 
@@ -126,11 +135,26 @@ def _ordered_union(*groups: Sequence[str]) -> list[str]:
 def rule_counts(df: DataFrame, rules: Sequence[Rule], group_by: Sequence[str] = ()) -> DataFrame:
     """One row per group with ``element_count`` and one unexpected count column per rule.
 
-    Column ``_u{i}`` holds the count for ``rules[i]``.
+    Column ``_u{i}`` holds the count for ``rules[i]``.  Tests that are queries see whole tables, so
+    they can't be counted by group.
     """
     group_by = list(group_by)
+    queries = [(i, r) for i, r in enumerate(rules) if isinstance(r, FailingRows)]
+    if queries:
+        if group_by:
+            raise ValueError(f"{queries[0][1].name} has no counts by group")
+        one = F.lit(1).alias("_one")
+        # Each side is a single row; a constant key keeps it an equi-join.
+        result = _table_counts(df, rules, []).select("*", one)
+        for i, r in queries:
+            result = result.join(r.rows.agg(F.count(F.lit(1)).alias(f"_u{i}")).select("*", one), on="_one")
+        return result.drop("_one")
+    return _table_counts(df, rules, group_by)
+
+
+def _table_counts(df: DataFrame, rules: Sequence[Rule], group_by: list[str]) -> DataFrame:
     row_rules = [(i, r) for i, r in enumerate(rules) if isinstance(r, RowRule)]
-    keyed_rules = [(i, r) for i, r in enumerate(rules) if not isinstance(r, RowRule)]
+    keyed_rules = [(i, r) for i, r in enumerate(rules) if isinstance(r, UniqueRule | InSetRule)]
     row_aggs = [F.count_if(r.unexpected).alias(f"_u{i}") for i, r in row_rules]
 
     if not keyed_rules:
@@ -214,6 +238,11 @@ def run_suite(
     )
 
 
+def failing_rows(tests: Sequence[FailingRows]) -> DataFrame:
+    """The failures themselves, each with the name of its ``test``; the tests' queries share their columns."""
+    return reduce(DataFrame.unionByName, [test.rows.select(F.lit(test.name).alias("test"), "*") for test in tests])
+
+
 def enforce(report: DataFrame, suite: str = "") -> list:
     """Collect a (small) report and raise :class:`QualityGateError` if any rule failed."""
     rows = report.collect()

@@ -2,26 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 
 from stratus.plans import ingest, refresh
 from stratus.plans.layout import Layout
 
 
-class IngestFailed(RuntimeError):
-    """A fetch failed or an answer was refused; nothing was landed and no table changed."""
-
-    def __init__(self, report: Row) -> None:
-        super().__init__(f"load {report.load_id}: {report.failed_requests} failed requests, contract {report.contract_verdict}")
-        self.report = report
-
-
 def run_day(entities: DataFrame, layout: Layout, load_id: str, as_of=None, **fetching) -> list[refresh.LayerRun]:
     """Land what is new as of ``as_of`` and refresh every layer; a failure raises and stops the day.
 
     ``fetching`` is handed to :func:`stratus.plans.ingest.fetch_and_land`.
     """
-    report = ingest.fetch_and_land(entities.sparkSession, entities, layout.landing, load_id, as_of, **fetching).first()
-    if report.status != "completed":
-        raise IngestFailed(report)
+    ingest.fetch_and_land(entities.sparkSession, entities, layout.landing, load_id, as_of, **fetching)
     return refresh.refresh_all(layout.landing, entities.select("location"), layout)

@@ -7,6 +7,8 @@ collected; the caller decides when and how to run it.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,10 +31,10 @@ from stratus.operators import (
     summary,
     upkeep,
 )
-from stratus.plans import gating, refresh
+from stratus.plans import corrections, gating, incremental, ingest, layer_tests, raw_landing, refresh
 from stratus.plans.layout import fresh_layout
-from stratus.session import new_workspace
-from stratus.sources import api, landing
+from stratus.session import job_session, new_workspace
+from stratus.sources import api, landing, store
 from stratus.sources.tables import landing_rows, locations, read_table
 
 SILVER_COLUMNS = ("date", "location", *METRICS, "ingestion_load_id")
@@ -222,11 +224,15 @@ def load_lineage_stamp(spark: SparkSession, root: str) -> DataFrame:
 
 
 def replay_ingest_responses(spark: SparkSession, root: str) -> DataFrame:
-    """Recorded responses flattened, cut at each location's cursor and stamped as a new load."""
-    rows = api.flatten_responses(read_table(spark, root, "api_responses"))
-    fresh = cursor.after_cursor(rows, landing_rows(spark, root))
-    stamped = api.stamp_load(fresh, REPLAY_LOAD_ID, ("response_id", "position"))
-    return stamped.select("response_id", "position", "location", "date", *METRICS, "load_id", "row_id")
+    """The load that the recorded responses land: acceptable ones only, cut at each location's cursor and stamped."""
+    responses, layout = read_table(spark, root, "api_responses"), fresh_layout(spark, "replay")
+    landed, _ = ingest.replay_responses(responses, landing_rows(spark, root), layout.landing, REPLAY_LOAD_ID)
+    return landed.select("response_id", "position", "location", "date", *METRICS, "load_id", "row_id")
+
+
+def schema_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Each schema that successful responses have had, how often, and when first and last."""
+    return api.schema_versions(read_table(spark, root, "api_responses"))
 
 
 def cursor_replay_over_loads(spark: SparkSession, root: str) -> DataFrame:
@@ -335,7 +341,7 @@ def gold_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild gold from the DataFrame path's silver and return the rows written."""
     layout = fresh_layout(spark, "gold")
     refresh.refresh_gold(read_table(spark, root, "daily_weather"), layout)
-    return spark.read.parquet(layout.gold)
+    return store.read(spark, layout.gold, summary.SUMMARY_COLUMNS)
 
 
 def landing_append(spark: SparkSession, root: str) -> DataFrame:
@@ -412,3 +418,47 @@ def repair_quarantined_rows(spark: SparkSession, root: str) -> DataFrame:
     merge.upsert(dedupe.merge_source(accepted), layout.silver, check_unique=False)
     judged = gating.repair_quarantine(spark, known, layout)
     return judged.select("row_id", "source_file", "status", "reasons", iso_day("date").alias("date"), "location", "load_id")
+
+
+# ------------------------------------------------------------ keeping layers right
+
+# When the repeated refresh runs, at midnight UTC.
+REFRESH_TIMES = ("2024-07-01", "2025-01-01", "2026-02-01")
+# Loads started from the first moment to before the second are withdrawn.
+WITHDRAWN_FROM, WITHDRAWN_TO = "2025-06-01", "2025-07-01"
+
+
+def raw_landing_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Every raw landing line as a typed row, or with its problems and its text."""
+    return raw_landing.load_lines(read_table(spark, root, "landing_lines"), fresh_layout(spark, "lines"))
+
+
+def layer_test_failures(spark: SparkSession, root: str) -> DataFrame:
+    """Every row of silver or landing that another layer, the load log or the list of locations contradicts."""
+    silver, loads_log = read_table(spark, root, "daily_weather"), read_table(spark, root, "loads")
+    return quality.failing_rows(layer_tests.layer_tests(landing_rows(spark, root), silver, loads_log, locations(spark, root)))
+
+
+def incremental_refresh_runs(spark: SparkSession, root: str) -> DataFrame:
+    """What each of three refreshes changed that read newly landed rows only, the second one breaking off after silver."""
+    folder = new_workspace(spark, "incremental")
+    lake, job = incremental.Lake("lake_" + folder.rsplit("-", 1)[-1], folder), job_session(spark)
+    for number, day in enumerate(REFRESH_TIMES, 1):
+        run = incremental.Run(landing_rows(job, root), lake, dt.datetime.fromisoformat(day).replace(tzinfo=dt.timezone.utc))
+        run.merge_silver()
+        if number == 2:
+            continue  # as if the job had died here: its rows don't count as read
+        run.replace_gold()
+        run.store_cursors()
+        run.finish()
+        run.result().withColumn("run", F.lit(number)).write.parquet(f"{folder}/results/{number}")
+    return spark.read.parquet(f"{folder}/results/*").select("run", *summary.SUMMARY_COLUMNS, "last_value")
+
+
+def withdraw_loads(spark: SparkSession, root: str) -> DataFrame:
+    """The days that lose their row when a month of loads is withdrawn, and what takes its place."""
+    layout, landed = fresh_layout(spark, "withdraw"), landing_rows(spark, root)
+    corrections.build_layers(landed, layout)
+    first, end = (F.lit(f"{day}T00:00:00Z").cast("timestamp") for day in (WITHDRAWN_FROM, WITHDRAWN_TO))
+    bad = read_table(spark, root, "loads").where((F.col("started_at") >= first) & (F.col("started_at") < end))
+    return corrections.withdraw_loads(landed, bad, layout)

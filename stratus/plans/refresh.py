@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
@@ -61,20 +61,13 @@ def _count(spark: SparkSession, path: str) -> int:
     return spark.read.parquet(path).count()
 
 
-def _replace_counted(df: DataFrame, path: str, name: str) -> int:
-    """Replace the table at ``path`` with ``df``, counting the rows as they are written."""
-    observation = Observation(name)
-    store.replace(df.observe(observation, F.count(F.lit(1)).alias("rows")), path)
-    return int(observation.get["rows"])
-
-
 def refresh_bronze(landed: DataFrame, known_locations: DataFrame, layout: Layout) -> LayerRun:
     """Gate landed rows (with provenance) and replace bronze only when all seven rules pass."""
     spark = landed.sparkSession
     run = LayerRun("bronze", quality.collect_report(quality.landing_report(landed, known_locations)))
     if not run.passed:
         raise RefreshFailed([run])
-    run.row_count = _replace_counted(landed, layout.bronze, "bronze_rows")
+    run.row_count = store.replace(landed, layout.bronze)
     run.written = True
     return run
 
@@ -114,7 +107,7 @@ def refresh_silver(bronze: DataFrame, layout: Layout, run_time: Column | None =
 
 def refresh_gold(silver: DataFrame, layout: Layout) -> LayerRun:
     """Rebuild the monthly summary from silver and replace gold."""
-    rows = _replace_counted(summary.monthly_summary(silver), layout.gold, "gold_rows")
+    rows = store.replace(summary.monthly_summary(silver), layout.gold)
     return LayerRun("gold", [], True, rows)
 
 
@@ -122,7 +115,7 @@ def refresh_all(landing_root: str, known_locations: DataFrame, layout: Layout, r
     """Landing to gold in one call; the first failed gate raises and stops every later write."""
     spark = known_locations.sparkSession
     stamp = run_time if run_time is not None else F.current_timestamp()
-    landed = landing.with_provenance(landing.scan_landing(spark, landing_root), stamp)
+    landed = landing.scan_arrivals(spark, landing_root, stamp)
     bronze = refresh_bronze(landed, known_locations, layout)
     try:
         silver = refresh_silver(spark.read.parquet(layout.bronze), layout, stamp)

@@ -112,7 +112,7 @@ def run_models(bronze: DataFrame, known_locations: DataFrame, layout: Layout) ->
     )
     stored_silver = store.read(spark, layout.sql_silver, SILVER_COLUMNS)
     store.replace(gold_model(stored_silver), layout.sql_gold)
-    stored_gold = spark.read.parquet(layout.sql_gold)
+    stored_gold = store.read(spark, layout.sql_gold)
     report = quality.model_tests(stored_silver, stored_gold, known_locations)
     return spark.createDataFrame(report.collect(), report.schema)
 

@@ -55,3 +55,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint`` usable, keeping any folder the session names."""
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(shared_dir(spark))
+
+
+def job_session(spark: SparkSession) -> SparkSession:
+    """A session for one job with the recommended settings, which leaves those of ``spark`` alone.
+
+    It shares the context, the catalog and, unless recommended otherwise, the number of shuffle partitions.
+    """
+    own = spark.newSession()
+    for key, value in {**RECOMMENDED_CONF, "spark.sql.shuffle.partitions": spark.conf.get("spark.sql.shuffle.partitions")}.items():
+        own.conf.set(key, value)
+    return own

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType, TimestampType
 
 from stratus.functions.columns import METRICS, path_safe
 
@@ -26,6 +26,11 @@ LANDING_SCHEMA = StructType(
 )
 LANDING_COLUMNS = tuple(f.name for f in LANDING_SCHEMA.fields)
 
+# Lines may carry where and when they first arrived; the file tells it for those that don't.
+ARRIVAL_SCHEMA = StructType([*LANDING_SCHEMA.fields, StructField("source_file", StringType()), StructField("landed_at", TimestampType())])
+# Timestamp text in landing lines, with microseconds and zone offset.
+TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
 # Name of the per-entity folders: daily_weather=<entity or its hash>.
 ENTITY_FOLDER = "daily_weather"
 
@@ -38,16 +43,19 @@ def append_landing(rows: DataFrame, root: str, entity_col: str = "location") ->
 
     The folder is derived from a copy of the entity column (made path-safe),
     so the entity value itself stays in every line unchanged -- NULL, odd
-    case, spaces and long names included.  Append only: nothing already under
+    case, spaces and long names included.  ``source_file`` and ``landed_at`` are kept where
+    the rows have them.  Append only: nothing already under
     ``root`` is removed or rewritten.
     """
+    arrival = [name for name in ("source_file", "landed_at") if name in rows.columns]
     (
-        rows.select(*LANDING_COLUMNS, path_safe(F.col(entity_col)).alias(ENTITY_FOLDER))
+        rows.select(*LANDING_COLUMNS, *arrival, path_safe(F.col(entity_col)).alias(ENTITY_FOLDER))
         .hint("rebalance", ENTITY_FOLDER)  # splits an entity that holds many rows over several tasks
         .write.mode("append")
         .option("maxRecordsPerFile", FILE_RECORDS)
         .option("compression", "gzip")
         .option("ignoreNullFields", "false")
+        .option("timestampFormat", TIMESTAMP_FORMAT)
         .partitionBy(ENTITY_FOLDER)
         .json(root)
     )
@@ -75,6 +83,7 @@ def scan_landing(
         spark.read.schema(schema)
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.gz")
+        .option("timestampFormat", TIMESTAMP_FORMAT)
         .json(root)
     )
 
@@ -87,3 +96,23 @@ def with_provenance(scanned: DataFrame, run_time: Column | None = None) -> DataF
         stamp.alias("_bronze_ingested_at"),
         F.col("_metadata.file_path").alias("_bronze_source_file"),
     )
+
+
+def with_arrival(scanned: DataFrame) -> DataFrame:
+    """Rows scanned with :data:`ARRIVAL_SCHEMA`, the file's path and time standing in where a line has none."""
+    return scanned.select(
+        *LANDING_COLUMNS,
+        F.coalesce(F.col("source_file"), F.col("_metadata.file_path")).alias("source_file"),
+        F.coalesce(F.col("landed_at"), F.col("_metadata.file_modification_time")).alias("landed_at"),
+    )
+
+
+def scan_arrivals(spark: SparkSession, root: str, run_time: Column | None = None) -> DataFrame:
+    """Every landed row with its first arrival, and with the provenance that bronze keeps."""
+    scanned = with_provenance(scan_landing(spark, root, ARRIVAL_SCHEMA), run_time)
+    return scanned.withColumns(
+        {
+            "source_file": F.coalesce("source_file", "_bronze_source_file"),
+            "landed_at": F.coalesce(F.col("landed_at"), F.col("_metadata.file_modification_time")),
+        }
+    )

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.errors import AnalysisException
@@ -36,17 +36,33 @@ def read(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -
     return df.select(*cols)
 
 
-def replace(df: DataFrame, path: str, files: int | None = None) -> None:
-    """Replace a whole table's schema and contents; a rerun writes the same rows.
+def replace(df: DataFrame, path: str, files: int | None = None) -> int:
+    """Replace a whole table's schema and contents; a rerun writes the same rows.  Returns their number.
 
-    The rows are computed into a new folder first, so the old table stays as it
-    was when that fails, and ``df`` may read the table it replaces.  ``files`` sets the number of files.
+    All rows form one partition.  Spark writes it to a staging folder and moves it into place when every
+    task has succeeded, so rows are written once, a failed job leaves the old table, and ``df`` may
+    read the table it replaces.  ``files`` sets the number of files.
     """
-    spark = df.sparkSession
-    staged = new_workspace(spark, "replace")
-    df.write.parquet(staged)
-    rows = spark.read.schema(df.schema).parquet(staged)
-    (rows.repartition(files) if files else rows).write.mode("overwrite").parquet(path)
+    spark, seen = df.sparkSession, Observation()
+    flat = exists(spark, path) and PARTITION_COL not in spark.read.parquet(path).columns
+    df = df.observe(seen, F.count(F.lit(1)).alias("rows"))
+    if flat:
+        # Files right under the folder would stay beside a new partition, so such a table is rewritten by way of a copy.
+        staged = new_workspace(spark, "replace")
+        df.write.parquet(staged)
+        rows = spark.read.schema(df.schema).parquet(staged)
+        try:
+            (rows.repartition(files) if files else rows).write.mode("overwrite").parquet(path)
+        except Exception as error:
+            error.add_note(f"the complete new rows of {path} are in {staged}")
+            raise
+        return seen.get.get("rows", 0)
+    whole = (df.repartition(files) if files else df).withColumn(PARTITION_COL, F.lit("all"))
+    whole.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION_COL).parquet(path)
+    count = seen.get.get("rows", 0)
+    if not count:
+        clear_partitions(spark, path, df.schema, ["all"])
+    return count
 
 
 def create_if_missing(spark: SparkSession, path: str, schema: StructType) -> bool:
@@ -70,6 +86,12 @@ def publish_partitions(df: DataFrame, path: str) -> None:
     balanced.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION_COL).parquet(path)
 
 
+def clear_partitions(spark: SparkSession, path: str, schema: StructType, values: Sequence[str]) -> None:
+    """Overwrite whole partitions with no rows, which publishing cannot do."""
+    for value in values:
+        spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{PARTITION_COL}={value}")
+
+
 def month_partition(date_col: str = "date") -> Column:
     """Default silver partitioning: the calendar month of the key's date.
 

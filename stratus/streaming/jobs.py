@@ -81,7 +81,12 @@ def merge_latest(rows: DataFrame, tables: StreamTables) -> DataFrame:
 
 
 def refresh_touched_months(spark: SparkSession, tables: StreamTables, touched: DataFrame) -> None:
-    """Recompute the summary of touched months from the daily state and replace them in gold."""
+    """Recompute the summary of touched months from the daily state and replace them in gold.
+
+    A batch of which no row was accepted touches none, and there may be no daily state yet.
+    """
+    if touched.isEmpty():
+        return
     daily = spark.read.option("mergeSchema", "true").parquet(tables.daily).join(touched, store.PARTITION_COL, "left_semi")
     gold = summary.monthly_summary(daily).withColumn(
         store.PARTITION_COL, F.coalesce(F.col("year_month"), F.lit("none"))

@@ -11,34 +11,21 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
-from stratus.sources.landing import LANDING_COLUMNS, LANDING_SCHEMA
-
-STREAM_SCHEMA = StructType(
-    [*LANDING_SCHEMA.fields, StructField("source_file", StringType()), StructField("landed_at", TimestampType())]
-)
-# Timestamp text in landing lines, with microseconds and zone offset.
-TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+from stratus.sources.landing import ARRIVAL_SCHEMA, TIMESTAMP_FORMAT, with_arrival
 
 
 def landing_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming rows of every data file arriving under ``root`` (bookkeeping folders skipped)."""
     reader = (
-        spark.readStream.schema(STREAM_SCHEMA)
+        spark.readStream.schema(ARRIVAL_SCHEMA)
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.gz")
         .option("timestampFormat", TIMESTAMP_FORMAT)
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.json(root)
-    return stream.select(
-        *LANDING_COLUMNS,
-        F.coalesce(F.col("source_file"), F.col("_metadata.file_path")).alias("source_file"),
-        F.coalesce(F.col("landed_at"), F.col("_metadata.file_modification_time")).alias("landed_at"),
-    )
+    return with_arrival(reader.json(root))
 
 
 def run_available(

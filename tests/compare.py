@@ -14,6 +14,7 @@ TABLES = (
     "loads",
     "landing_rows",
     "api_responses",
+    "landing_lines",
     "daily_weather",
     "daily_weather_sql",
     "table_snapshots",

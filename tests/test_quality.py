@@ -62,15 +62,11 @@ def test_compound_unique_counts_every_copy(spark):
     assert out.unexpected_count == 3
 
 
-def test_silver_suite_cases(spark):
-    silver = "date string, location string, temperature_2m_max double, temperature_2m_min double"
-    ok = ("2024-01-01", "harbour_mast", 5.0, -1.0)
-    passed = {r.rule: r.success for r in quality.silver_report(spark.createDataFrame([ok], silver)).collect()}
-    assert all(passed.values()) and len(passed) == 6
-    twice = {r.rule: r for r in quality.silver_report(spark.createDataFrame([ok, ok], silver)).collect()}
-    assert twice["date_location_unique"].unexpected_count == 2
-    swapped = {r.rule: r for r in quality.silver_report(spark.createDataFrame([("2024-01-01", "harbour_mast", 3.0, 6.0)], silver)).collect()}
-    assert not swapped["temperature_max_ge_min"].success
+def test_silver_suite_counts_what_each_rule_is_for(spark):
+    rows = [("2019-10-05", "kiln", 17.2, 8.8), ("2019-10-05", "orchard", 9.1, 9.1), ("2019-10-06", "kiln", 12.4, 14.9), ("2019-10-06", "kiln", 60.5, -90.5)]
+    out = quality.silver_report(spark.createDataFrame(rows, "date string, location string, temperature_2m_max double, temperature_2m_min double")).collect()
+    counts = {"date_location_unique": 2, "temperature_max_ge_min": 1, "temperature_2m_max_between": 1, "temperature_2m_min_between": 1}
+    assert len(out) == 6 and {r.rule: r.unexpected_count for r in out if not r.success} == counts
 
 
 def test_null_temperature_passes_gates_but_fails_model_tests(spark, known):

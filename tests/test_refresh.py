@@ -11,7 +11,7 @@ from stratus.plans import refresh, sql_models
 from stratus.plans.layout import Layout
 from stratus.sources import landing, store
 
-CITIES = ["new_york", "london", "mumbai", "philadelphia"]
+CITIES = ["lock_house", "heron_pond", "dry_dock", "saltern"]
 
 
 def load(spark, load_id, days, value):
@@ -40,8 +40,8 @@ def test_refresh_writes_every_layer_and_latest_load_wins(spark, tmp_path):
     assert [r.layer for r in runs] == ["bronze", "silver", "gold"] and all(r.passed for r in runs)
     assert runs[0].row_count == 20 and runs[1].row_count == 16 and runs[2].row_count == 4
     rows = silver_rows(spark, layout)
-    assert (dt.date(2024, 1, 3), "london", 23.0, "1700000002.5") in rows
-    gold = spark.read.parquet(layout.gold).filter(F.col("location") == "london").first()
+    assert (dt.date(2024, 1, 3), "heron_pond", 23.0, "1700000002.5") in rows
+    gold = spark.read.parquet(layout.gold).filter(F.col("location") == "heron_pond").first()
     assert gold.days_observed == 4 and gold.year_month == "2024-01"
     # A rerun on the same landing leaves the same tables.
     refresh.refresh_all(layout.landing, known(spark), layout)
@@ -76,7 +76,7 @@ def test_sql_models_create_then_merge(spark, tmp_path):
     sql_models.run_models(first.unionByName(second), known(spark), layout)
     merged = spark.read.parquet(layout.sql_silver)
     assert merged.count() == 12
-    assert merged.filter((F.col("date") == "2024-01-02") & (F.col("location") == "mumbai")).first().temperature_2m_max == 32.0
+    assert merged.filter((F.col("date") == "2024-01-02") & (F.col("location") == "dry_dock")).first().temperature_2m_max == 32.0
 
 
 def test_dataframe_sql_and_streaming_paths_agree(spark, tmp_path):

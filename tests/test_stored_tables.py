@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from stratus.operators import approx, merge
-from stratus.plans import ingest
+from stratus.plans import ingest, refresh
+from stratus.plans.layout import Layout
 from stratus.sources import landing, store
+from stratus.streaming import jobs
+
 
 def silver(spark, *rows):
     return spark.createDataFrame(rows, "day string, location string, temperature_2m_max double, updated_at string").select(
@@ -54,20 +59,74 @@ def test_a_large_location_lands_in_several_files(spark, tmp_path, monkeypatch):
     assert landing.scan_landing(spark, str(tmp_path / "landing")).count() == 450
 
 
-def test_each_window_is_requested_once(spark, tmp_path):
-    calls = tmp_path / "calls"
-    calls.mkdir()
+def weather_service(log, fails=None):
+    """A stand-in for the weather service, which notes every request in a file and may fail for one place."""
 
-    def transport(url, *args, **kwargs):
-        (calls / str(len(list(calls.iterdir())))).touch()
-        with open(calls / "log", "a") as log:
-            log.write(url + "\n")
+    def answer(url):
+        with open(log, "a") as requests:
+            requests.write(url + "\n")
+        if fails and f"latitude={fails}&" in url:
+            return 503, "busy"
         return 200, '{"daily": {"time": ["2024-01-01"], "temperature_2m_max": [1.5], "temperature_2m_min": [0.5], "precipitation_sum": [0.0]}}'
 
-    places = spark.createDataFrame([("north", 60.0, 10.0), ("south", 40.0, 12.0)], "location string, latitude double, longitude double")
-    report = ingest.fetch_and_land(spark, places, str(tmp_path / "landing"), "1700000000.5", transport=transport).first()
-    assert report.status == "completed" and report.landed_rows == 2
-    assert len((calls / "log").read_text().splitlines()) == 2
+    return answer
+
+
+@pytest.mark.parametrize("fails", [None, "40.0"])
+def test_each_window_is_requested_once_and_a_failure_lands_nothing(spark, tmp_path, fails):
+    places = spark.createDataFrame([("north", 60.0, 0.00001), ("south", 40.0, 12.0)], "location string, latitude double, longitude double")
+    root, service = str(tmp_path / "landing"), weather_service(str(tmp_path / "log"), fails)
+    if fails:
+        with pytest.raises(ingest.IngestFailed, match="1 failed"):
+            ingest.fetch_and_land(spark, places, root, "1700000000.5", transport=service)
+        assert landing.scan_landing(spark, root, missing_ok=True).count() == 0
+    else:
+        report = ingest.fetch_and_land(spark, places, root, "1700000000.5", transport=service).first()
+        assert report.status == "completed" and report.landed_rows == 2
+    requests = (tmp_path / "log").read_text().splitlines()
+    assert len(requests) == len(set(requests)) == 2 and any("longitude=0.00001&" in url for url in requests)
+
+
+def test_replay_lands_good_responses_and_reports_the_others(spark, tmp_path):
+    # Responses made up for this test.
+    day = lambda value: '{"daily": {"time": ["2024-01-01", "2024-01-02"], "temperature_2m_max": [%s, 2.5]}}' % value
+    made = [(1, 200, day("1.5")), (2, 200, day('"1.5"')), (3, 500, day("1.5")), (4, 200, "[]"), (5, 200, None), (6, None, day("1"))]
+    responses = spark.createDataFrame([(i, "a", *rest) for i, *rest in made], "response_id long, location string, status_code int, body string")
+    landed = spark.createDataFrame([("2024-01-01", "a")], "date string, location string")
+    rows, rejected = ingest.replay_responses(responses, landed, str(tmp_path), "7.5")
+    assert [(r.response_id, r.date) for r in rows.collect()] == [(1, "2024-01-02")]
+    assert landing.scan_landing(spark, str(tmp_path)).count() == 1
+    assert {r.response_id: r.reason for r in rejected.collect()} == {
+        2: "refused: temperature_2m_max", 3: "http 500", 4: "not an object", 5: "not an object", 6: "http none"
+    }
+
+
+def test_equal_load_ids_are_settled_by_arrival_through_landing_and_bronze(spark, tmp_path):
+    layout = Layout(str(tmp_path))
+    rows = [("2024-01-01", "a", value, 0.0, 0.0, "1.5", key, file, at) for value, key, file, at in (
+        (1.0, "z", "z", dt.datetime(2024, 1, 2)), (2.0, "a", "a", dt.datetime(2024, 1, 3, 0, 0, 0, 5)), (3.0, "y", "y", dt.datetime(2024, 1, 3, 0, 0, 0, 4)))]
+    landing.append_landing(spark.createDataFrame(rows, landing.ARRIVAL_SCHEMA), layout.landing)
+    refresh.refresh_all(layout.landing, spark.createDataFrame([("a",)], "location string"), layout)
+    assert [r.temperature_2m_max for r in store.read(spark, layout.silver).collect()] == [2.0]
+
+
+def test_a_first_batch_without_good_rows_leaves_an_empty_lake(spark, tmp_path):
+    rows = spark.createDataFrame([("2024-01-01", "nowhere", 1.0, 0.0, 0.0, "1.5", "r")], landing.LANDING_SCHEMA)
+    landing.append_landing(rows, str(tmp_path / "landing"))
+    tables, known = jobs.StreamTables(str(tmp_path / "lake")), spark.createDataFrame([("a",)], "location string")
+    jobs.refresh_on_arrival(spark, str(tmp_path / "landing"), known, tables)
+    assert not store.exists(spark, tables.daily) and not store.exists(spark, tables.gold)
+    landing.append_landing(rows.withColumn("location", F.lit("a")), str(tmp_path / "landing"))
+    jobs.refresh_on_arrival(spark, str(tmp_path / "landing"), known, tables)
+    assert jobs.latest_state(spark, tables).count() == jobs.monthly_state(spark, tables).count() == 1
+
+
+def test_replace_keeps_the_old_rows_until_new_ones_are_complete(spark, tmp_path):
+    flat, path = str(tmp_path / "flat"), str(tmp_path / "table")
+    spark.range(5).write.parquet(flat)
+    assert store.replace(spark.read.parquet(flat).where("id > 2"), flat) == 2 and spark.read.parquet(flat).count() == 2
+    assert store.replace(spark.range(5), path, files=3) == 5
+    assert store.replace(store.read(spark, path).where("id > 9"), path) == 0 and store.read(spark, path).count() == 0
 
 
 def test_distinct_counts_stay_within_five_percent(spark):
