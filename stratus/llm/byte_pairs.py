@@ -18,40 +18,45 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.llm.textbytes import Block, add_columns
+from stratus.llm.textbytes import Block, add_columns, blocks
 
 #: How texts are cut before merging: contractions, letters, digits, symbols, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Words whose ids a Python worker remembers before it starts afresh.
-_KNOWN_WORDS = 250_000
+#: Bytes of words and ids that a Python worker remembers before it starts afresh.
+_KNOWN_BYTES = 48 << 20
+#: Bytes of new words that are merged at once; a longer word is merged alone.
+_LEARN_BYTES = 1 << 18
+#: Longer words are cut first, where no token can cover the cut.
+_LONG_WORD = 48
 
 # Each round contracts every occurrence of a word's lowest-ranked pair, from the
 # left: "run" counts such pairs right before a token, and after an odd number of
-# them ("aaa") the token is the second of a pair.  A word leaves once no pair is known.
+# them ("aaa") the token is the second of a pair.  The table keeps one row for each
+# byte, whose token a round replaces: the second one of a pair becomes -1.  A word
+# takes part until no pair of it is known.
 _ENCODE = """
-WITH RECURSIVE state AS (
-    SELECT word, pos, token, 0 AS round FROM letters
+WITH RECURSIVE state (pos, word, token) USING KEY (pos) AS (
+    SELECT pos, word, token FROM letters
     UNION ALL (
         WITH pairs AS MATERIALIZED (
-            SELECT word, pos, token, round, merged, place
+            SELECT word, pos, token, merged, place
             FROM (
                 SELECT *, row_number() OVER spot AS place, if(lead(word) OVER spot = word, lead(token) OVER spot, -1) AS following
-                FROM state WINDOW spot AS (ORDER BY pos)
+                FROM (SELECT * FROM state WHERE token >= 0) WINDOW spot AS (ORDER BY pos)
             ) LEFT JOIN merges ON token = first AND following = second
         ), lowest AS (
             SELECT word, min(merged) AS lowest, min(place) AS start FROM pairs GROUP BY word HAVING min(merged) IS NOT NULL
         )
-        SELECT word, pos, if(low, merged, token), round + 1
+        SELECT pos, word, CAST(if(run % 2 = 1, -1, if(low, merged, token)) AS INTEGER)
         FROM (
             SELECT *, place - greatest(start, 1 + coalesce(max(if(low, 0, place)) OVER (
                 ORDER BY pos ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)) AS run
             FROM (SELECT *, coalesce(merged = lowest, false) AS low FROM pairs JOIN lowest USING (word))
-        ) WHERE run % 2 = 0
+        )
     )
 )
-SELECT word, token FROM state JOIN (SELECT word, max(round) AS round FROM state GROUP BY word) USING (word, round)
-ORDER BY word, pos
+SELECT word, token FROM state WHERE token >= 0 ORDER BY pos
 """
 
 _DECODE = """
@@ -81,34 +86,69 @@ class Codec:
     """A DuckDB connection with the merge table and the words met so far."""
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
+        # Without a folder to spill to, nothing is left on the worker's disk.
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "600MB", "temp_directory": ""})
         merges = merge_table(ranks)
         vocabulary = pa.table({"token": pa.array(ranks.values(), pa.int32()), "piece": pa.array(ranks, pa.binary())})
         self.db.register("given_merges", merges)
         self.db.register("given_vocabulary", vocabulary)
         self.db.execute("CREATE TABLE merges AS FROM given_merges; CREATE TABLE vocabulary AS FROM given_vocabulary")
         self.letters = np.array([ranks[bytes([value])] for value in range(256)], np.int32)
+        self.ranks, self.sizes = ranks, {}
+        for token in ranks:
+            self.sizes.setdefault(token[:2], set()).add(len(token))
         self.known: dict[str, bytes] = {}
+        self.known_bytes = 0
         self.split = regex.compile(SPLIT_PATTERN).findall
 
-    def _learn(self, words: list[str]) -> None:
-        coded = [word.encode() for word in words]
-        sizes = np.fromiter(map(len, coded), np.int64, len(coded))
+    def _parts(self, word: bytes) -> list[bytes]:
+        """A long word cut wherever no token of the vocabulary occurs across the cut: nothing is ever merged there."""
+        if len(word) <= _LONG_WORD:
+            return [word]
+        cuts, reach = [0], 1
+        for at in range(len(word) - 1):
+            if at and at >= reach:
+                cuts.append(at)
+            for size in self.sizes.get(word[at : at + 2], ()):
+                if at + size > reach and word[at : at + size] in self.ranks:
+                    reach = at + size
+            reach = max(reach, at + 1)
+        if len(word) - 1 >= reach:
+            cuts.append(len(word) - 1)
+        return [word[a:b] for a, b in zip(cuts, [*cuts[1:], len(word)], strict=True)]
+
+    def _merge(self, words: list[bytes]) -> list[bytes]:
+        """The packed ids of each word."""
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
         letters = pa.table({
-            "word": np.repeat(np.arange(len(coded), dtype=np.int32), sizes),
+            "word": np.repeat(np.arange(len(words), dtype=np.int32), sizes),
             "pos": np.arange(sizes.sum(), dtype=np.int32),
-            "token": self.letters[np.frombuffer(b"".join(coded), np.uint8)],
+            "token": self.letters[np.frombuffer(b"".join(words), np.uint8)],
         })
         self.db.register("letters", letters)
         found = self.db.execute(_ENCODE).fetchnumpy()
-        tokens, ends = found["token"].astype("<u4").tobytes(), 4 * np.searchsorted(found["word"], np.arange(len(coded) + 1))
-        self.known.update((word, tokens[a:b]) for word, a, b in zip(words, ends[:-1].tolist(), ends[1:].tolist(), strict=True))
+        tokens, ends = found["token"].astype("<u4").tobytes(), 4 * np.searchsorted(found["word"], np.arange(len(words) + 1))
+        return [tokens[a:b] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True)]
+
+    def _learn(self, words: list[str]) -> None:
+        cut = [self._parts(word.encode()) for word in words]
+        parts = list(set().union(*cut))
+        ends = np.cumsum(np.fromiter(map(len, parts), np.int64, len(parts)))
+        ids, at = {}, 0
+        while at < len(parts):
+            stop = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + _LEARN_BYTES, "right")))
+            ids.update(zip(parts[at:stop], self._merge(parts[at:stop]), strict=True))
+            at = stop
+        for word, own in zip(words, cut, strict=True):
+            self.known[word] = b"".join(map(ids.__getitem__, own))
+            self.known_bytes += len(self.known[word]) + len(word) + 150
 
     def encode(self, block: Block) -> dict[str, pa.Array]:
         data = block.data.tobytes()
         texts = [self.split(data[a:b].decode()) for a, b in zip(block.offsets[:-1], block.offsets[1:], strict=True)]
-        if len(self.known) > _KNOWN_WORDS:
+        if self.known_bytes > _KNOWN_BYTES:
             self.known.clear()
+            self.known_bytes = 0
         if fresh := list(set().union(*texts) - self.known.keys()):
             self._learn(fresh)
         return {"token_ids": pa.array([b"".join(map(self.known.__getitem__, words)) for words in texts], pa.binary())}
@@ -126,6 +166,10 @@ class Codec:
         data = pieces.buffers()[2].to_pybytes() if len(pieces) else b""
         return {"decoded": pa.array([data[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.binary())}
 
+    def round_trip(self, block: Block) -> dict[str, pa.Array]:
+        coded = self.encode(block)
+        return coded | self.decode(next(blocks(coded["token_ids"], 1 << 60)))
+
 
 _codecs: dict[str, Codec] = {}
 
@@ -161,10 +205,19 @@ def decode(encoded: DataFrame, path: str, ids: str = "token_ids") -> DataFrame:
     return add_columns(encoded, "decoded binary", ids, lambda block: _codec(version, ranks).decode(block))
 
 
+def round_trip(documents: DataFrame, path: str, text: str = "text") -> DataFrame:
+    """Add ``token_ids`` and ``decoded`` at once, as :func:`encode` and :func:`decode` do one after the other.
+
+    One Python worker per task does both, with one database.
+    """
+    version, ranks = _shared(documents.sparkSession, path)
+    fields = "token_ids binary, decoded binary"
+    return add_columns(documents, fields, text, lambda block: _codec(version, ranks).round_trip(block))
+
+
 def round_trip_report(documents: DataFrame, path: str) -> DataFrame:
     """One row per document: its token count and the digests of its ids and of the decoded bytes."""
-    coded = encode(documents.select("doc_id", "text"), path).select("doc_id", "token_ids")
-    return decode(coded, path).select(
+    return round_trip(documents.select("doc_id", "text"), path).select(
         "doc_id",
         (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),

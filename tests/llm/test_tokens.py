@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import time
 
 import numpy as np
 import pytest
@@ -33,6 +34,20 @@ def test_ids_match_the_library_and_decode_to_the_text(spark, corpus, sf001, voca
         assert bytes(row.decoded) == text.encode()
 
 
+def test_very_long_words_of_any_kind_take_seconds(vocabulary):
+    ranks = byte_pairs.read_ranks(f"{vocabulary}.tiktoken")
+    library = tiktoken.Encoding("test", pat_str=byte_pairs.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    draw, codec = np.random.default_rng(4), byte_pairs.Codec(ranks)
+    kinds = ["".join(map(chr, draw.integers(97, 123, 100_000))), "ab" * 50_000, "日本語の文章" * 9_000, "\u0101z" * 30, "=" * 60_001, "the" * 999 + "qzqx" * 20]
+    start = time.monotonic()
+    texts = list(map(str.encode, kinds))
+    offsets = np.cumsum([0, *map(len, texts)])
+    coded = codec.round_trip(byte_pairs.Block(np.frombuffer(b"".join(texts), np.uint8), offsets))
+    assert time.monotonic() - start < 60
+    assert [np.frombuffer(ids.as_py(), "<u4").tolist() for ids in coded["token_ids"]] == [library.encode_ordinary(text) for text in kinds]
+    assert [one.as_py() for one in coded["decoded"]] == texts
+
+
 def test_round_trip_report(spark, corpus, vocabulary):
     documents = corpus("hello world", None).withColumn("TOKEN_IDS", F.lit("old"))
     rows = {r.doc_id: r for r in byte_pairs.round_trip_report(documents, f"{vocabulary}.tiktoken").collect()}
