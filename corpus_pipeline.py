@@ -53,7 +53,7 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, root: str) -> Data
 def tokenise(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Add the token ids of each text, their number, and whether they decode to the text."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    coded = byte_pairs.decode(byte_pairs.encode(docs, ranks), ranks)
+    coded = byte_pairs.round_trip(docs, ranks)
     return coded.withColumns(
         {
             "n_tokens": (F.octet_length("token_ids") / 4).cast("long"),
