@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratus.llm.textbytes import LOWER, SPACED_WORD, Block, add_columns, blocks, find_words, list_array, prefix_hashes, span_hashes
-from stratus.session import ensure_checkpoint_dir
+from stratus.session import ensure_checkpoint_dir, new_workspace
 
 #: A token with this share of all has vectors of its own, so there are 100,000 at most; the rest share one unit.
 UNIT_SHARE = 1e-5
@@ -103,7 +103,8 @@ class Model:
         if values is None:
             values = np.random.default_rng(1).normal(0, 0.1, (size + 1 + len(self.members), _VALUES))
             values[:, -1] = np.log(np.concatenate([self.shares, [1], self.group_shares]))
-        self.values, self.steps = values, None
+        # Single precision halves the time of training and scoring; sums over a text are in double.
+        self.values, self.steps = values.astype(np.float32), None
 
     def train(self, contexts: np.ndarray, targets: np.ndarray, counts: np.ndarray) -> None:
         """Noise-contrastive estimation: tell the unit that followed, and its group, from ones drawn by their share.
@@ -123,24 +124,28 @@ class Model:
             self.steps[rows, columns] += total**2
             self.values[rows, columns] += _RATE * total / np.sqrt(self.steps[rows, columns])
 
-        def contrast(guess: np.ndarray, target: np.ndarray, shares: np.ndarray, sums: np.ndarray, start: int) -> np.ndarray:
-            noise = np.minimum(np.searchsorted(sums, draw.random(_NOISE), "right"), len(shares) - 1)
+        def contrast(guess: np.ndarray, target: np.ndarray, odds: np.ndarray, sums: np.ndarray, start: int) -> np.ndarray:
+            noise = np.minimum(np.searchsorted(sums, draw.random(_NOISE), "right"), len(odds) - 1)
             real, drawn = self.values[start + target, out], self.values[start + noise, out]
-            right = 1 / (1 + np.exp((guess * real).sum(1) - np.log(_WEIGHT * shares[target])))
-            wrong = -_WEIGHT / _NOISE / (1 + np.exp(np.log(_WEIGHT * shares[noise]) - guess @ drawn.T))
+            right = 1 / (1 + np.exp(np.einsum("ij,ij->i", guess, real) - odds[target]))
+            wrong = guess @ drawn.T
+            np.exp(np.subtract(odds[noise], wrong, out=wrong), out=wrong)
+            np.divide(np.float32(-_WEIGHT / _NOISE), np.add(wrong, 1, out=wrong), out=wrong)
             move(out, start + np.concatenate([target, noise]), np.concatenate([right[:, None] * guess, wrong.T @ guess]))
             return right[:, None] * real[:, :-1] + wrong @ drawn[:, :-1]
 
         unit_sums, group_sums = np.cumsum(self.shares), np.cumsum(self.group_shares)
+        # How much likelier each is as noise, as a logarithm.
+        unit_odds, group_odds = (np.log(_WEIGHT * shares).astype(np.float32) for shares in (self.shares, self.group_shares))
         examples = np.repeat(np.arange(len(counts)), counts.astype(np.int64))
         draw.shuffle(examples)
         for at in range(0, len(examples), _BATCH):
             rows = examples[at : at + _BATCH]
             before, target = np.divmod(contexts[rows], size + 1), targets[rows]
-            guess = np.ones((len(rows), _SIZE + 1))
+            guess = np.ones((len(rows), _SIZE + 1), np.float32)
             guess[:, :-1] = self._guess(contexts[rows])
-            slope = contrast(guess, target, self.shares, unit_sums, 0)
-            slope += contrast(guess, self.group[target], self.group_shares, group_sums, size + 1)
+            slope = contrast(guess, target, unit_odds, unit_sums, 0)
+            slope += contrast(guess, self.group[target], group_odds, group_sums, size + 1)
             move(one, before[0], slope)
             move(two, before[1], slope)
 
@@ -154,7 +159,8 @@ class Model:
         for at in range(0, len(guess), 4096):
             scores = guess[at : at + 4096] @ self.values[rows, 2 * _SIZE : -1].T + self.values[rows, -1]
             scores -= scores.max(1, keepdims=True)
-            found[at : at + 4096] = scores[np.arange(len(scores)), chosen[at : at + 4096]] - np.log(np.exp(scores).sum(1))
+            own = scores[np.arange(len(scores)), chosen[at : at + 4096]]
+            found[at : at + 4096] = own - np.log(np.exp(scores, out=scores).sum(1))
         return found
 
     def log_shares(self, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
@@ -217,11 +223,11 @@ def _score(vocabulary: Vocabulary, model: Model, block: Block) -> dict[str, pa.A
         "n_known": np.add.reduceat((counts > 0).astype(np.int64), begin),
         "base_score": np.add.reduceat(logs - np.log10(vocabulary.total + vocabulary.distinct + 1), begin),
         "score": np.add.reduceat(shares + inside, begin),
-        "rare": list_array(pa.array(tokens[rare]), np.diff(np.searchsorted(rare, first))),
+        "_rare": list_array(pa.array(tokens[rare]), np.diff(np.searchsorted(rare, first))),
     }
 
 
-def score_texts(documents: DataFrame, training: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def score_texts(documents: DataFrame, training: DataFrame, key: str = "doc_id", text: str = "text", keep_text: bool = True) -> DataFrame:
     """Add the log10 probability of each text, by token counts alone and by the neural model.
 
     Tokens are lower-cased words and an end after each text.  Adds ``n_tokens``,
@@ -231,7 +237,8 @@ def score_texts(documents: DataFrame, training: DataFrame, key: str = "doc_id",
     all tokens, one unseen token included.
 
     Null and empty texts have the end token alone.  Repeated rows get equal scores.
-    Without training texts every token is unseen.  Existing columns are replaced.
+    Without training texts every token is unseen.  Existing columns are replaced.  ``keep_text=False``
+    leaves the texts out of the result, which is stored once on the way.
     """
     spark = documents.sparkSession
     ensure_checkpoint_dir(spark)
@@ -245,28 +252,33 @@ def score_texts(documents: DataFrame, training: DataFrame, key: str = "doc_id",
     row = F.xxhash64(F.col(key), F.coalesce(text, F.lit("")))
     fields = "n_tokens long, n_known long, base_score double, score double"
     named = documents.withColumn("_row", row)
-    scored = add_columns(named, f"{fields}, rare array<long>", text, lambda block: _score(*shared.value, block))
+    scored = add_columns(named, f"{fields}, _rare array<long>", text, lambda block: _score(*shared.value, block), keep=keep_text)
+    folder = new_workspace(spark, "scores")
+    scored.write.parquet(folder)  # scoring is the dearest step, and its result is read twice
+    scored = spark.read.schema(scored.schema).parquet(folder)
     # Equal rows send their rare tokens together: "copies" tells how many did.
-    sent = scored.select("_row", F.posexplode("rare").alias("place", "token"))
+    sent = scored.select("_row", F.posexplode("_rare").alias("place", "token"))
     rare = (
         sent.join(counted.withColumnRenamed("token", "_token"), F.col("token") == F.col("_token"), "left")
         .groupBy(F.col("_row").alias("_sent"))
         .agg(
-            F.sum(F.when(F.col("place") == 0, 1)).alias("copies"), F.count("count").alias("seen"),
-            F.sum(F.log10(F.coalesce("count", F.lit(0)) + 1)).alias("log"),
+            F.struct(
+                F.sum(F.when(F.col("place") == 0, 1)).alias("copies"), F.count("count").alias("seen"),
+                F.sum(F.log10(F.coalesce("count", F.lit(0)) + 1)).alias("log"),
+            ).alias("_sums")
         )
     )
-    share = lambda name: F.coalesce(F.col(name) / F.col("copies"), F.lit(0))
-    return scored.drop("rare").join(rare, F.col("_row") == F.col("_sent"), "left").withColumns(
+    share = lambda name: F.coalesce(F.col(f"_sums.{name}") / F.col("_sums.copies"), F.lit(0))
+    return scored.drop("_rare").join(rare, F.col("_row") == F.col("_sent"), "left").withColumns(
         {
             "n_known": (F.col("n_known") + share("seen")).cast("long"), "train_tokens": F.lit(vocabulary.total).cast("long"),
             "base_score": F.col("base_score") + share("log"), "score": F.col("score") + share("log"),
         }
-    ).drop("_row", "_sent", "copies", "seen", "log")
+    ).drop("_row", "_sent", "_sums")
 
 
 def score_report(documents: DataFrame) -> DataFrame:
     """Score all documents with a model that has not seen the held-out seventh of them."""
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
     marked = documents.select("doc_id", "text", held_out.alias("held_out"))
-    return score_texts(marked, marked.where("NOT held_out")).drop("text")
+    return score_texts(marked, marked.where("NOT held_out"), keep_text=False)

@@ -154,17 +154,18 @@ def list_array(values: pa.Array, counts: np.ndarray) -> pa.ListArray:
 
 
 def add_columns(
-    frame: DataFrame, fields: str, column: str, compute: Callable[..., dict[str, pa.Array | np.ndarray]], *beside: str
+    frame: DataFrame, fields: str, column: str, compute: Callable[..., dict[str, pa.Array | np.ndarray]], *beside: str,
+    keep: bool = True,
 ) -> DataFrame:
     """Add columns that ``compute`` derives from the texts of ``column``, block by block.
 
     ``compute`` also gets the block's values of the columns named in ``beside``.
     ``fields`` lists the new columns as DDL.  As with ``withColumn``, a new
     column replaces one of the same name, whatever its case.  Rows keep their
-    partition and order, so nothing is shuffled.
+    partition and order, so nothing is shuffled.  Without ``keep`` the texts are left out.
     """
     new = StructType.fromDDL(fields)
-    taken = {name.lower() for name in new.names}
+    taken = {name.lower() for name in new.names} | (set() if keep else {column.lower()})
     kept = [name for name in frame.columns if name.lower() not in taken]
     source = frame.select(*[frame[f"`{name}`"] for name in kept], *[frame[f"`{name}`"].alias(f"_in{i}") for i, name in enumerate([column, *beside])])
     schema = StructType([source.schema[name] for name in kept] + new.fields)

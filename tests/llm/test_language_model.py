@@ -54,3 +54,8 @@ def test_odd_tables(spark, corpus):
     alone = score_texts(corpus("a b", "a b", ids=[None, None]), corpus()).collect()
     assert [(r.n_tokens, r.n_known, r.train_tokens) for r in alone] == [(3, 0, 0)] * 2
     assert alone[0].score == alone[1].score == pytest.approx(alone[0].base_score)
+    names = ["seen", "log", "copies", "count", "token", "place", "SCORE"]
+    extra = corpus("a b", "c unseen").selectExpr("*", *[f"'old' AS {name}" for name in names])
+    rows = score_texts(extra, corpus("a b c")).orderBy("doc_id").collect()
+    assert [r.n_known for r in rows] == [3, 2] and all(r.seen == r.log == r.copies == r["count"] == "old" for r in rows)
+    assert isinstance(rows[0].score, float) and "text" not in score_texts(extra, extra, keep_text=False).columns
