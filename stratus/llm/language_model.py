@@ -114,19 +114,26 @@ class Model:
         size, draw = len(self.shares), np.random.default_rng(2)
         if self.steps is None:
             self.steps = np.ones_like(self.values)
-        one, two, out = slice(0, _SIZE), slice(_SIZE, 2 * _SIZE), slice(2 * _SIZE, _VALUES)
+        parts = slice(0, _SIZE), slice(_SIZE, 2 * _SIZE), slice(2 * _SIZE, _VALUES)
+        # Rows are fetched at random, which is faster from a table of their own for each part.
+        tables = [(np.ascontiguousarray(self.values[:, part]), np.ascontiguousarray(self.steps[:, part])) for part in parts]
+        one, two, out = tables
 
-        def move(columns: slice, rows: np.ndarray, slope: np.ndarray) -> None:
+        def move(table: tuple[np.ndarray, np.ndarray], rows: np.ndarray, slope: np.ndarray) -> None:
             order = np.argsort(rows, kind="stable")
             rows = rows[order]
             first = np.flatnonzero(np.append(True, rows[1:] != rows[:-1]))
-            rows, total = rows[first], np.add.reduceat(slope[order], first)
-            self.steps[rows, columns] += total**2
-            self.values[rows, columns] += _RATE * total / np.sqrt(self.steps[rows, columns])
+            rows, total = rows[first], np.add.reduceat(slope.take(order, 0), first)
+            values, steps = table
+            squares = steps.take(rows, 0) + total**2
+            steps[rows] = squares
+            total *= np.float32(_RATE)
+            total /= np.sqrt(squares, out=squares)
+            values[rows] = values.take(rows, 0) + total
 
         def contrast(guess: np.ndarray, target: np.ndarray, odds: np.ndarray, sums: np.ndarray, start: int) -> np.ndarray:
             noise = np.minimum(np.searchsorted(sums, draw.random(_NOISE), "right"), len(odds) - 1)
-            real, drawn = self.values[start + target, out], self.values[start + noise, out]
+            real, drawn = out[0].take(start + target, 0), out[0].take(start + noise, 0)
             right = 1 / (1 + np.exp(np.einsum("ij,ij->i", guess, real) - odds[target]))
             wrong = guess @ drawn.T
             np.exp(np.subtract(odds[noise], wrong, out=wrong), out=wrong)
@@ -143,11 +150,13 @@ class Model:
             rows = examples[at : at + _BATCH]
             before, target = np.divmod(contexts[rows], size + 1), targets[rows]
             guess = np.ones((len(rows), _SIZE + 1), np.float32)
-            guess[:, :-1] = self._guess(contexts[rows])
+            np.add(one[0].take(before[0], 0), two[0].take(before[1], 0), out=guess[:, :-1])
             slope = contrast(guess, target, unit_odds, unit_sums, 0)
             slope += contrast(guess, self.group[target], group_odds, group_sums, size + 1)
             move(one, before[0], slope)
             move(two, before[1], slope)
+        for part, (values, steps) in zip(parts, tables, strict=True):
+            self.values[:, part], self.steps[:, part] = values, steps
 
     def _guess(self, contexts: np.ndarray) -> np.ndarray:
         one, two = np.divmod(contexts, len(self.shares) + 1)
