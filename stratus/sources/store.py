@@ -8,6 +8,7 @@ partitions present in them and leaves every other partition and its files alone.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -18,6 +19,8 @@ from pyspark.errors import AnalysisException
 from stratus.session import new_workspace
 
 PARTITION_COL = "_part"
+# The one partition of a table that is always replaced as a whole.
+WHOLE = "all"
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -36,6 +39,14 @@ def read(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -
     return df.select(*cols)
 
 
+def stored_partitions(spark: SparkSession, path: str) -> set[str]:
+    """Partition values of the table at ``path``, of which there are few; an empty one for files outside any."""
+    if not exists(spark, path):
+        return set()
+    inside = re.compile(f"/{PARTITION_COL}=([^/]*)/[^/]*$")
+    return {found[1] if (found := inside.search(file)) else "" for file in spark.read.parquet(path).inputFiles()}
+
+
 def replace(df: DataFrame, path: str, files: int | None = None) -> int:
     """Replace a whole table's schema and contents; a rerun writes the same rows.  Returns their number.
 
@@ -44,10 +55,10 @@ def replace(df: DataFrame, path: str, files: int | None = None) -> int:
     read the table it replaces.  ``files`` sets the number of files.
     """
     spark, seen = df.sparkSession, Observation()
-    flat = exists(spark, path) and PARTITION_COL not in spark.read.parquet(path).columns
+    other = stored_partitions(spark, path) - {WHOLE}
     df = df.observe(seen, F.count(F.lit(1)).alias("rows"))
-    if flat:
-        # Files right under the folder would stay beside a new partition, so such a table is rewritten by way of a copy.
+    if other:
+        # Other partitions, or files right under the folder, would stay beside the new one, so all is rewritten by way of a copy.
         staged = new_workspace(spark, "replace")
         df.write.parquet(staged)
         rows = spark.read.schema(df.schema).parquet(staged)
@@ -57,11 +68,11 @@ def replace(df: DataFrame, path: str, files: int | None = None) -> int:
             error.add_note(f"the complete new rows of {path} are in {staged}")
             raise
         return seen.get.get("rows", 0)
-    whole = (df.repartition(files) if files else df).withColumn(PARTITION_COL, F.lit("all"))
+    whole = (df.repartition(files) if files else df).withColumn(PARTITION_COL, F.lit(WHOLE))
     whole.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION_COL).parquet(path)
     count = seen.get.get("rows", 0)
     if not count:
-        clear_partitions(spark, path, df.schema, ["all"])
+        clear_partitions(spark, path, df.schema, [WHOLE])
     return count
 
 

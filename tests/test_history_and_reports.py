@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stratus.operators import upkeep
-from stratus.plans import daily, queries
+from stratus.plans import daily, ingest, queries
 from stratus.plans.layout import Layout
 from stratus.sources import landing, store
 
@@ -68,13 +68,13 @@ def test_a_failed_day_changes_nothing_and_the_next_catches_up(spark, tmp_path):
     # Made-up answer for the test.
     body = json.dumps({"daily": {"time": ["2024-01-01", "2024-01-02"], "temperature_2m_max": [4.5, 6.5], "temperature_2m_min": [1.5, None], "precipitation_sum": [0.0, 2.5]}})
 
-    def answer(good):
-        return lambda plan: plan.withColumns({"status_code": F.lit(200), "body": F.when(good, F.lit(body)).otherwise(F.lit("busy"))})
+    def answer(part):
+        return lambda url: (200, body if part in url else "busy")
 
-    with pytest.raises(daily.IngestFailed):
-        daily.run_day(places, layout, "1704150000.5", "2024-01-03", fetch=answer(F.col("location") == "north"))
+    with pytest.raises(ingest.IngestFailed):
+        daily.run_day(places, layout, "1704150000.5", "2024-01-03", transport=answer("latitude=60.0&"))
     assert not store.exists(spark, layout.bronze) and not landing.folder_exists(spark, layout.landing)
-    runs = daily.run_day(places, layout, "1704160000.5", "2024-01-03", fetch=answer(F.lit(True)))
+    runs = daily.run_day(places, layout, "1704160000.5", "2024-01-03", transport=answer("latitude="))
     assert [r.row_count for r in runs] == [4, 4, 2]
-    again = daily.run_day(places, layout, "1704170000.5", "2024-01-03", fetch=answer(F.lit(False)))
+    again = daily.run_day(places, layout, "1704170000.5", "2024-01-03", transport=answer("nothing"))
     assert [r.row_count for r in again] == [4, 4, 2]

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stratus.operators import dedupe, merge, quality, summary
-from stratus.plans import corrections, incremental, layer_tests, queries
+from stratus.plans import corrections, incremental, layer_tests, queries, refresh
 from stratus.plans.layout import Layout
 from stratus.session import job_session
 from stratus.sources import catalog, landing, store
@@ -90,6 +90,18 @@ def test_withdrawing_empties_months_and_is_final(spark, tmp_path):
     assert corrections.without_withdrawn(landed, layout).count() == 2
 
 
+def test_gold_can_be_replaced_whole_and_by_month_in_turn(spark, tmp_path):
+    layout = Layout(str(tmp_path))
+    made = [("2024-05-02", "a", 1.0, "1"), ("2024-06-01", "a", 3.0, "2"), ("2024-07-01", "b", 4.0, "1")]
+    landed = spark.createDataFrame([(day, place, x, x, x, load, day) for day, place, x, load in made], landing.LANDING_SCHEMA)
+    corrections.build_layers(landed, layout)
+    for _ in range(2):
+        assert refresh.refresh_gold(store.read(spark, layout.silver), layout).row_count == 3
+        assert store.read(spark, layout.gold).count() == 3
+    corrections.withdraw_loads(landed, spark.createDataFrame([("2",)], "load_id string"), layout)
+    assert rows(store.read(spark, layout.gold), ["year_month"]) == ["('2024-05',)", "('2024-07',)"]
+
+
 def test_queries_of_failing_rows_join_a_suite(spark, sf001):
     silver, tables = spark.read.parquet(f"{sf001}/daily_weather.parquet"), [spark.read.parquet(f"{sf001}/{name}.parquet") for name in ("landing_rows", "loads", "locations")]
     tests = layer_tests.layer_tests(tables[0], silver, *tables[1:])
