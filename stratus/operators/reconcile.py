@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratus.operators.summary import SUMMARY_COLUMNS
@@ -40,6 +40,55 @@ def multiset_difference(
     )
 
 
+def _row_hash(columns: Sequence[str], seed: int) -> Column:
+    """64-bit hash of a row; which columns are NULL counts, as the hash alone passes over them."""
+    return F.xxhash64(F.lit(seed), *[item for name in columns for item in (F.col(name).isNull(), F.col(name))])
+
+
+def partition_digests(table: DataFrame, columns: Sequence[str], part: Column, buckets: int = 64) -> DataFrame:
+    """Rows and two order-free hash sums of every bucket of every partition of a table.
+
+    A row's bucket follows from its content.  Tables with equal rows have equal digests,
+    whatever their files and order, and a partition's digest is the sum of its buckets'.
+    The result is small and can be stored beside a table, so that a later comparison
+    need not read the table again.
+    """
+    total = lambda name: F.sum(F.col(name).cast("decimal(20,0)")).alias(name)
+    hashed = table.select(part.alias("part"), _row_hash(columns, 1).alias("one"), _row_hash(columns, 2).alias("two"))
+    return hashed.groupBy("part", F.pmod("one", F.lit(buckets)).alias("bucket")).agg(F.count(F.lit(1)).alias("rows"), total("one"), total("two"))
+
+
+def partitioned_difference(
+    left: DataFrame,
+    right: DataFrame,
+    columns: Sequence[str],
+    part: Column,
+    left_name: str = "left",
+    right_name: str = "right",
+    buckets: int = 64,
+) -> DataFrame:
+    """``multiset_difference`` for large tables that mostly agree.
+
+    Digests of both sides are compared first, and only rows in buckets whose digests
+    differ are shuffled and counted.  ``part`` is the partition of a row; with a
+    partition column of both tables, folders that agree are not read a second time.
+    NULL is a partition of its own.
+    """
+    sums = ("rows", "one", "two")
+    sides = [
+        partition_digests(table, columns, part, buckets).withColumns({name: F.col(name) * sign for name in sums})
+        for table, sign in ((left, 1), (right, -1))
+    ]
+    both = sides[0].union(sides[1]).groupBy("part", "bucket").agg(*[F.sum(name).alias(name) for name in sums])
+    differing = both.where(" OR ".join(f"{name} != 0" for name in sums)).select(F.col("part").alias("_part_key"), F.col("bucket").alias("_bucket"))
+
+    def open_rows(table: DataFrame) -> DataFrame:
+        same = part.eqNullSafe(F.col("_part_key")) & (F.pmod(_row_hash(columns, 1), F.lit(buckets)) == F.col("_bucket"))
+        return table.join(differing, same, "left_semi")
+
+    return multiset_difference(open_rows(left), open_rows(right), columns, left_name, right_name)
+
+
 def compare_summaries(
     left: DataFrame,
     right: DataFrame,

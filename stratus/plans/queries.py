@@ -175,6 +175,18 @@ def reconcile_tables(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def partition_digest_reconcile(spark: SparkSession, root: str) -> DataFrame:
+    """The same surplus rows, comparing rows only where the digests of a month's buckets differ."""
+    return reconcile.partitioned_difference(
+        read_table(spark, root, "daily_weather"),
+        read_table(spark, root, "daily_weather_sql"),
+        SILVER_COLUMNS,
+        F.trunc("date", "month"),
+        "dataframe",
+        "sql",
+    )
+
+
 def reconcile_gold_paths(spark: SparkSession, root: str) -> DataFrame:
     """Monthly summaries of the two silver paths that differ or exist on one side only."""
     return reconcile.compare_summaries(
