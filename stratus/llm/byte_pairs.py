@@ -23,19 +23,42 @@ from stratus.llm.textbytes import Block, add_columns, blocks
 #: How texts are cut before merging: contractions, letters, digits, symbols, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Bytes of words and ids that a Python worker remembers before it starts afresh.
-_KNOWN_BYTES = 48 << 20
+#: Bytes of words and ids after which a Python worker forgets those not used since it last did so.
+_KNOWN_BYTES = 64 << 20
 #: Bytes of new words that are merged at once; a longer word is merged alone.
 _LEARN_BYTES = 1 << 18
 #: Longer words are cut first, where no token can cover the cut.
 _LONG_WORD = 48
 
-# Each round contracts every occurrence of a word's lowest-ranked pair, from the
-# left: "run" counts such pairs right before a token, and after an odd number of
-# them ("aaa") the token is the second of a pair.  The table keeps one row for each
-# byte, whose token a round replaces: the second one of a pair becomes -1.  A word
-# takes part until no pair of it is known.
+# Each round contracts the leftmost of a word's lowest-ranked pairs.  The table keeps
+# one row for each byte, whose token a round replaces: the second one of a pair
+# becomes -1.  A word takes part until no pair of it is known.
 _ENCODE = """
+WITH RECURSIVE state (pos, word, token) USING KEY (pos) AS (
+    SELECT pos, word, token FROM letters
+    UNION ALL (
+        WITH pairs AS MATERIALIZED (
+            SELECT word, pos, token, before, merged
+            FROM (
+                SELECT *, lag(pos) OVER spot AS before, if(lead(word) OVER spot = word, lead(token) OVER spot, -1) AS following
+                FROM (SELECT * FROM state WHERE token >= 0) WINDOW spot AS (ORDER BY pos)
+            ) LEFT JOIN merges ON token = first AND following = second
+        ), lowest AS (
+            SELECT word, min(merged) AS lowest, arg_min(pos, (merged::BIGINT << 32) + pos) AS start
+            FROM pairs WHERE merged IS NOT NULL GROUP BY word
+        )
+        SELECT pos, word, CAST(CASE start WHEN pos THEN lowest WHEN before THEN -1 ELSE token END AS INTEGER)
+        FROM pairs JOIN lowest USING (word)
+    )
+)
+SELECT word, token FROM state WHERE token >= 0 ORDER BY pos
+"""
+
+# The same for long words, which may repeat one pair very often: a round contracts
+# every occurrence of the lowest-ranked pair, from the left.  "run" counts such pairs
+# right before a token, and after an odd number of them ("aaa") the token is the
+# second of a pair.
+_ENCODE_LONG = """
 WITH RECURSIVE state (pos, word, token) USING KEY (pos) AS (
     SELECT pos, word, token FROM letters
     UNION ALL (
@@ -98,6 +121,7 @@ class Codec:
         for token in ranks:
             self.sizes.setdefault(token[:2], set()).add(len(token))
         self.known: dict[str, bytes] = {}
+        self.before: dict[str, bytes] = {}
         self.known_bytes = 0
         self.split = regex.compile(SPLIT_PATTERN).findall
 
@@ -117,7 +141,7 @@ class Codec:
             cuts.append(len(word) - 1)
         return [word[a:b] for a, b in zip(cuts, [*cuts[1:], len(word)], strict=True)]
 
-    def _merge(self, words: list[bytes]) -> list[bytes]:
+    def _merge(self, words: list[bytes], query: str) -> list[bytes]:
         """The packed ids of each word."""
         sizes = np.fromiter(map(len, words), np.int64, len(words))
         letters = pa.table({
@@ -126,30 +150,36 @@ class Codec:
             "token": self.letters[np.frombuffer(b"".join(words), np.uint8)],
         })
         self.db.register("letters", letters)
-        found = self.db.execute(_ENCODE).fetchnumpy()
+        found = self.db.execute(query).fetchnumpy()
         tokens, ends = found["token"].astype("<u4").tobytes(), 4 * np.searchsorted(found["word"], np.arange(len(words) + 1))
         return [tokens[a:b] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True)]
 
     def _learn(self, words: list[str]) -> None:
         cut = [self._parts(word.encode()) for word in words]
-        parts = list(set().union(*cut))
-        ends = np.cumsum(np.fromiter(map(len, parts), np.int64, len(parts)))
-        ids, at = {}, 0
-        while at < len(parts):
-            stop = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + _LEARN_BYTES, "right")))
-            ids.update(zip(parts[at:stop], self._merge(parts[at:stop]), strict=True))
-            at = stop
+        every, ids = set().union(*cut), {}
+        long = {part for part in every if len(part) > _LONG_WORD}
+        for query, parts in ((_ENCODE, list(every - long)), (_ENCODE_LONG, list(long))):
+            ends, at = np.cumsum(np.fromiter(map(len, parts), np.int64, len(parts))), 0
+            while at < len(parts):
+                stop = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + _LEARN_BYTES, "right")))
+                ids.update(zip(parts[at:stop], self._merge(parts[at:stop], query), strict=True))
+                at = stop
         for word, own in zip(words, cut, strict=True):
-            self.known[word] = b"".join(map(ids.__getitem__, own))
-            self.known_bytes += len(self.known[word]) + len(word) + 150
+            self._remember(word, ids[own[0]] if len(own) == 1 else b"".join(map(ids.__getitem__, own)))
+
+    def _remember(self, word: str, ids: bytes) -> None:
+        self.known[word] = ids
+        self.known_bytes += len(ids) + len(word) + 150
 
     def encode(self, block: Block) -> dict[str, pa.Array]:
         data = block.data.tobytes()
         texts = [self.split(data[a:b].decode()) for a, b in zip(block.offsets[:-1], block.offsets[1:], strict=True)]
         if self.known_bytes > _KNOWN_BYTES:
-            self.known.clear()
-            self.known_bytes = 0
-        if fresh := list(set().union(*texts) - self.known.keys()):
+            self.before, self.known, self.known_bytes = self.known, {}, 0
+        missing = set().union(*texts) - self.known.keys()
+        for word in missing & self.before.keys():
+            self._remember(word, self.before.pop(word))
+        if fresh := list(missing - self.known.keys()):
             self._learn(fresh)
         return {"token_ids": pa.array([b"".join(map(self.known.__getitem__, words)) for words in texts], pa.binary())}
 
