@@ -24,7 +24,7 @@ from stratus.llm.textbytes import Block, add_columns, blocks
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Bytes of words and ids after which a Python worker forgets those not used since it last did so.
-_KNOWN_BYTES = 64 << 20
+_KNOWN_BYTES = 24 << 20
 #: Bytes of new words that are merged at once; a longer word is merged alone.
 _LEARN_BYTES = 1 << 18
 #: Longer words are cut first, where no token can cover the cut.
