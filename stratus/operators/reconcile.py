@@ -70,9 +70,8 @@ def partitioned_difference(
     """``multiset_difference`` for large tables that mostly agree.
 
     Digests of both sides are compared first, and only rows in buckets whose digests
-    differ are shuffled and counted.  ``part`` is the partition of a row; with a
-    partition column of both tables, folders that agree are not read a second time.
-    NULL is a partition of its own.
+    differ are counted in full.  Both tables are read twice, as a row's bucket follows from
+    its content.  ``part`` is the partition of a row; NULL is a partition of its own.
     """
     sums = ("rows", "one", "two")
     sides = [
