@@ -177,3 +177,13 @@ def test_fetch_and_land_with_a_stand_in_transport(spark, tmp_path):
 
     with pytest.raises(Exception):
         ingest.fetch_and_land(spark, entities, str(tmp_path / "other"), "1800000002.5", as_of="2026-01-03", transport=failing)
+
+
+def test_requests_for_one_place_are_sent_by_few_tasks(spark):
+    # Made-up places and windows; the transport answers by itself.
+    windows = [(f"place_{p}", 10.0 + p, 20.0, f"2024-01-{d:02d}", f"2024-01-{d:02d}") for p in range(6) for d in range(1, 29)]
+    plan = spark.createDataFrame(windows, "location string, latitude double, longitude double, start_date string, end_date string")
+    sent = api.fetch_plan(plan, lambda url: (200, "{}"), parallelism=4).withColumn("task", F.spark_partition_id())
+    assert sent.count() == len(windows)
+    assert sent.select("task").distinct().count() == 4
+    assert sent.select("location", "task").distinct().count() <= 6 + 4 - 1
