@@ -187,3 +187,23 @@ def test_requests_for_one_place_are_sent_by_few_tasks(spark):
     assert sent.count() == len(windows)
     assert sent.select("task").distinct().count() == 4
     assert sent.select("location", "task").distinct().count() <= 6 + 4 - 1
+
+
+def test_many_landing_files_are_read_in_several_scans(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(landing, "FILES_PER_SCAN", 4)
+    listed = []
+    scan = landing.scan_landing
+    monkeypatch.setattr(landing, "scan_landing", lambda *args: listed.append(scan(*args)) or listed[-1])
+    rows = [(f"2024-01-{d:02d}", f"place{d % 7}", 1.0, 0.0, None, "1.5", f"r{d}") for d in range(1, 29)]
+    landing.append_landing(spark.createDataFrame(rows, landing.LANDING_SCHEMA), str(tmp_path))
+    (tmp_path / "_log").mkdir()
+    with gzip.open(tmp_path / "_log" / "x.json.gz", "wt") as skipped, gzip.open(tmp_path / "loose.json.gz", "wt") as loose:
+        skipped.write('{"row_id": "skipped"}\n')
+        loose.write('{"row_id": "loose"}\nbroken\n')
+    back = landing.scan_many_files(spark, str(tmp_path)).collect()
+    assert sorted(r.row_id or "" for r in back) == sorted(["", "loose", *(r[-1] for r in rows)])
+    assert len({r._bronze_ingested_at for r in back}) == 1
+    assert {r._bronze_source_file.split("/")[-1] for r in back if r.row_id in (None, "loose")} == {"loose.json.gz"}
+    assert len(listed) > 1 and all(len(df.inputFiles()) <= 4 for df in listed)
+    (tmp_path / "none").mkdir()
+    assert landing.scan_many_files(spark, str(tmp_path / "none")).count() == 0
