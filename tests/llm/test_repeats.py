@@ -1,13 +1,15 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from stratus.llm.shingle_join import components, link_documents
-from stratus.llm.substring_dedup import cut_repeats
+from stratus.llm.substring_dedup import _match, cut_repeats
 
 
 def noise(seed, words):
@@ -84,3 +86,17 @@ def test_equal_rows_keep_the_first_copy(spark, corpus):
     rows = cut_repeats(corpus(text, text, other + text, ids=[3, 3, 5]), keep_first=True).orderBy("doc_id").collect()
     assert [r.clean for r in rows] == [text, text, other]
     assert {r.n_removed for r in cut_repeats(corpus(text, text, ids=[3, 3])).collect()} == {len(text.encode())}
+
+
+def test_many_stretches_are_compared_in_little_memory():
+    # Made-up stretches: random letters, two different ones for each anchor.
+    draw, count = random.Random(5), 12_000
+    stretches = [bytes(draw.choices(range(97, 123), k=535)) for _ in range(count)]
+    first = pa.array([{"place": i, "row": i, "start": 0} for i in range(count)])
+    columns = {"anchor": [i // 2 for i in range(count)], "digest": range(count), "first": first, "again": [False] * count, "stretch": stretches}
+    batch = pa.RecordBatch.from_pydict({name: pa.array(values) for name, values in columns.items()})
+    tracemalloc.start()
+    found = sum(len(made) for made in _match(iter([batch.slice(at, 4_000) for at in range(0, count, 4_000)]), 400, False))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == count and peak < 150e6
