@@ -99,7 +99,8 @@ def gate_batch(batch: DataFrame, known_locations: DataFrame, tables: StreamTable
     flagged = quality.split_by_rules(batch, known_locations)
     outcome = F.when(F.col("accepted"), F.lit("accepted")).otherwise(F.lit("quarantined"))
     part = f"{tables.gated}/batch={batch_id}"
-    gated = flagged.withColumn("outcome", outcome).drop("accepted").hint("rebalance", "outcome")
+    gated = flagged.withColumn("outcome", outcome).drop("accepted")
+    # Each task writes the rows that it read: bringing those of an outcome together would leave most tasks idle.
     gated.write.mode("overwrite").partitionBy("outcome").parquet(part)
     stored = batch.sparkSession.read.parquet(part)
     return stored.filter(F.col("outcome") == "accepted").drop("outcome", "reasons")

@@ -41,3 +41,11 @@ def test_late_older_load_never_replaces_newer_rows(spark, tmp_path):
     jobs.stream_latest(spark, root, tables)
     out = {str(r.date): (r.ingestion_load_id, r.temperature_2m_max) for r in jobs.latest_state(spark, tables).collect()}
     assert out == {"2024-02-01": ("20", 9.0), "2024-02-02": ("20", 9.0), "2024-02-03": ("100", 1.0)}
+
+
+def test_rows_of_a_batch_are_gated_and_written_by_several_tasks(spark, tmp_path):
+    tables = jobs.StreamTables(str(tmp_path / "stream"))
+    days = spark.range(1, 29).selectExpr("format_string('2024-02-%02d', id) AS date", "'a' AS location", "5.0D AS temperature_2m_max", "4.0D AS temperature_2m_min")
+    batch = days.selectExpr("*", "0.0D AS precipitation_sum", "'1' AS load_id", "date AS row_id", "'f' AS source_file", "timestamp'2024-03-01' AS landed_at")
+    accepted = jobs.gate_batch(batch.repartition(4), spark.range(1).selectExpr("'a' AS location"), tables, 0)
+    assert accepted.count() == 28 and len(accepted.inputFiles()) == 4
