@@ -90,7 +90,7 @@ class Run:
 
     def replace_gold(self) -> None:
         """Replace the summary of the months that silver changed in."""
-        daily = self.spark.table(self.lake.silver).join(self.months, store.PARTITION_COL, "left_semi")
+        daily = self.spark.table(self.lake.silver).join(F.broadcast(self.months), store.PARTITION_COL, "left_semi")
         catalog.publish(summary.monthly_summary(daily).withColumn(store.PARTITION_COL, F.col("year_month")), self.lake.gold)
 
     def store_cursors(self) -> None:

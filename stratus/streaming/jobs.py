@@ -87,7 +87,8 @@ def refresh_touched_months(spark: SparkSession, tables: StreamTables, touched: D
     """
     if touched.isEmpty():
         return
-    daily = spark.read.option("mergeSchema", "true").parquet(tables.daily).join(touched, store.PARTITION_COL, "left_semi")
+    stored = spark.read.option("mergeSchema", "true").parquet(tables.daily)
+    daily = stored.join(F.broadcast(touched), store.PARTITION_COL, "left_semi")  # daily rows are summed up where they are read
     gold = summary.monthly_summary(daily).withColumn(
         store.PARTITION_COL, F.coalesce(F.col("year_month"), F.lit("none"))
     )

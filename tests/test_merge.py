@@ -6,6 +6,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from stratus.operators import merge
 from stratus.sources import store
@@ -93,3 +94,19 @@ def test_upsert_with_day_bucket_partitions(spark, tmp_path):
     merge.upsert(frame(spark, [("2024-01-02", "b", 3.0, "2")]), path, partition=part)
     assert table(spark, path) == [(dt.date(2024, 1, 1), "a", 1.0, "1"), (dt.date(2024, 1, 2), "b", 3.0, "2")]
     assert len([p for p in os.listdir(path) if p.startswith(store.PARTITION_COL)]) == 2
+
+
+def test_a_merge_moves_rows_once_in_tasks_of_bounded_size(spark, tmp_path, monkeypatch):
+    path, columns = str(tmp_path / "silver"), ["date", "location", "temperature_2m_max", "ingestion_load_id"]
+    monkeypatch.setattr(merge, "TASK_ROWS", 100, raising=False)
+    days = spark.range(1000).selectExpr("date'2024-01-01' AS date", "concat('l', id) AS location", "1D AS temperature_2m_max", "'1' AS ingestion_load_id")
+    merge.upsert(days, path)
+    merge.upsert(days.where("location > 'l5'").withColumn("ingestion_load_id", F.lit("2")), path)
+    written = spark.read.parquet(path).groupBy(F.input_file_name()).count().agg(F.max("count"), F.sum("count")).first()
+    assert written[0] < 200 and written[1] == 1000
+
+    source = days.withColumn(store.PARTITION_COL, store.month_partition())
+    merged = merge._merge_touched(source, spark.read.parquet(path), columns[:2], store.month_partition(), "2024-01", "2024-01", None)
+    plan = merged._jdf.queryExecution().executedPlan().toString().splitlines()
+    shuffles = [line for line in plan if "Exchange" in line and "BroadcastExchange" not in line]
+    assert not [line for line in shuffles if "location" in line] and sum("REPARTITION_BY_NUM" in line for line in shuffles) == 1
