@@ -87,3 +87,16 @@ def test_maintenance_compacts_layers_and_keeps_rows(spark, tmp_path, sf001):
     assert report["silver"].rewritten and report["silver"].files_after < report["silver"].files_before
     assert report["gold"].rewritten and report["gold"].files_after == 1
     assert all(r.records == r.records_after for r in report.values())
+
+
+def test_stored_rows_are_put_into_fewer_files_without_a_shuffle(spark, tmp_path):
+    from stratus.sources import store
+
+    path = str(tmp_path / "flat")
+    spark.range(100).repartition(9).write.parquet(path)
+    stored = spark.read.parquet(path)
+    for files in (1, 40):
+        placed = store._in_files(stored, files)
+        assert placed.rdd.getNumPartitions() == files and placed.count() == 100
+        assert ("Exchange" in placed._jdf.queryExecution().executedPlan().toString()) == (files == 40)
+    assert upkeep.compact_unpartitioned(spark, path)["files_after"] == 1 and spark.read.parquet(path).count() == 100
